@@ -125,16 +125,19 @@ def subscriber_month_rollup(
 PROFILE_STATS = ["count", "mean", "max", "min", "sum", "mode"]
 
 
-def _stat(stat: str, c: str):
+def _stat(stat: str, c: str, window=None):
     x = F.col(c)
-    return {
-        "count": F.count(x).cast("double"),
+    agg = {
+        "count": F.count(x),
         "mean": F.avg(x),
         "max": F.max(x),
         "min": F.min(x),
         "sum": F.sum(x),
         "mode": F.mode(x, True),
     }[stat]
+    if window is not None:
+        agg = agg.over(window)
+    return agg.cast("double")
 
 
 def numeric_profile(df: DataFrame, key: str, columns: Sequence[str], prefix: str = "") -> DataFrame:
@@ -157,7 +160,7 @@ def with_numeric_profile(df: DataFrame, key: str, columns: Sequence[str], prefix
     """
     w = Window.partitionBy(key)
     return df.select(
-        "*", *[_stat(s, c).over(w).alias(f"{prefix}_{c}_{s}") for c in columns for s in PROFILE_STATS]
+        "*", *[_stat(s, c, w).alias(f"{prefix}_{c}_{s}") for c in columns for s in PROFILE_STATS]
     )
 
 
