@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from satscope.operators.rollups import (
     subscriber_month_rollup,
     with_numeric_profile,
 )
+from satscope.session import cut_lineage
 from satscope.sources.schemas import CATEGORY_COLUMNS, KEY, LABEL, MONTH, PROFILED_MEASURES
 from satscope.sources.tables import StudyTables
 
@@ -73,12 +75,19 @@ def split_rows(tables: StudyTables, split: str, kpi_monthly: DataFrame, sessions
 def feature_table(
     tables: StudyTables, split: str, kpi_monthly: DataFrame, sessions: SessionDays | None = None
 ) -> DataFrame:
-    """One row per subscriber and month: the roll-up plus the subscriber's profile."""
-    rows = split_rows(tables, split, kpi_monthly, sessions)
+    """One row per subscriber and month: the roll-up plus the subscriber's profile.
+
+    The per-cell rows are persisted while the median fill is fitted on them,
+    and the finished table is checkpointed, so later fits and the final read
+    do not recompute the joins.
+    """
+    rows = split_rows(tables, split, kpi_monthly, sessions).persist(StorageLevel.MEMORY_AND_DISK)
     extra = ["START_TIME_day"] + SESSION_MEASURES if sessions is not None else []
     rollup = subscriber_month_rollup(rows, extra_sums=extra)
     profiled = PROFILED_MEASURES + (SESSION_MEASURES if sessions is not None else [])
-    return with_numeric_profile(rollup, KEY, profiled)
+    table = cut_lineage(with_numeric_profile(rollup, KEY, profiled))
+    rows.unpersist()
+    return table
 
 
 @dataclass

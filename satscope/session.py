@@ -61,3 +61,14 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     path = os.path.join(base, "satscope", f"{job}-{uuid.uuid4().hex[:12]}")
     os.makedirs(path, exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and return the saved copy.
+
+    Used before a DataFrame is read by many jobs (model training), so task
+    retries and lost executors recompute from the saved copy, not from the
+    whole plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
