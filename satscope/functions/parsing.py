@@ -9,7 +9,7 @@ inside whole-stage codegen and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A signed decimal with optional fraction, leading dot or exponent, after
@@ -98,3 +98,55 @@ def is_parseable_date(c: Column | str, kind: str = "day_month") -> Column:
     """True when :func:`date_month_day` would return a month for the text."""
     month, _ = date_month_day(c, kind)
     return month.isNotNull()
+
+
+def _parts_valid(month: Column, day: Column, time: list[Column]) -> Column:
+    month_days = F.array(*[F.lit(n) for n in LEAP_YEAR_MONTH_DAYS])
+    valid = (
+        month.between(1, 12)
+        & (day >= 1)
+        & (day <= F.element_at(month_days, F.when(month.between(1, 12), month).otherwise(1)))
+    )
+    if time:
+        hour, minute, second = time
+        valid = valid & (hour <= 23) & (minute <= 59) & (second <= 59)
+    return valid
+
+
+def with_month_day(
+    df: DataFrame,
+    column: str,
+    kind: str = "day_month",
+    month_name: str | None = None,
+    day_name: str | None = None,
+    fill: tuple[int | None, int | None] | None = None,
+) -> DataFrame:
+    """Add month and day numbers parsed from date text ``column``.
+
+    Same rules as :func:`date_month_day`, but the text is matched once: the
+    digit runs of a matching text are checked inside one lambda, so every
+    use of the month or day (including filters Catalyst infers for joins on
+    them and pushes down) costs one match, not one per reference.  Text that
+    does not parse takes the ``fill`` (month, day) pair when given; the
+    columns are then never null, so no null filters are inferred at all.
+    Columns default to ``<column>_month`` and ``<column>_day``.
+    """
+    pattern = DATE_PATTERNS[kind]
+    month_name = month_name or f"{column}_month"
+    day_name = day_name or f"{column}_day"
+    text = F.col(column).cast("string")
+    # After the full-pattern check, the digit runs are exactly the fields in order.
+    digits = F.when(text.rlike(pattern), F.regexp_extract_all(text, F.lit("[0-9]+"), 0))
+
+    def checked(a: Column) -> Column:
+        field = [F.try_element_at(a, F.lit(i)).try_cast("int") for i in range(1, 6)]
+        day, month = field[0], field[1]
+        valid = _parts_valid(month, day, field[2:5] if kind == "day_month_time" else [])
+        return F.struct(F.when(valid, month).alias("month"), F.when(valid, day).alias("day"))
+
+    parsed = F.element_at(F.transform(F.array(digits), checked), 1)
+    tmp = f"_{column}_parsed"
+    month, day = F.col(tmp)["month"], F.col(tmp)["day"]
+    if fill is not None and fill[0] is not None:
+        month, day = F.coalesce(month, F.lit(fill[0])), F.coalesce(day, F.lit(fill[1]))
+    return df.withColumn(tmp, parsed).withColumns({month_name: month, day_name: day}).drop(tmp)

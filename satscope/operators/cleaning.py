@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from satscope.functions.parsing import date_month_day, is_parseable_date, parse_measure
+from satscope.functions.parsing import date_month_day, is_parseable_date, parse_measure, with_month_day
 from satscope.operators.stats import approx_medians, exact_medians, most_frequent_value
 
 
@@ -55,22 +55,23 @@ def truncate_measure(df: DataFrame, column: str, fill: float = 0.0) -> DataFrame
     return df.withColumn(column, value.try_cast("bigint"))
 
 
-def date_parts(df: DataFrame, column: str, kind: str = "day_month") -> DataFrame:
+def date_parts(df: DataFrame, column: str, kind: str = "day_month", fill: "DateFill | None" = None) -> DataFrame:
     """Replace date text ``column`` by ``<column>_month`` and ``<column>_day``.
 
-    Does nothing when the column is absent.  See
+    Does nothing when the column is absent.  With ``fill``, text that does
+    not parse takes the parts of the fill value.  See
     :func:`satscope.functions.parsing.date_month_day` for the formats.
     """
     if column not in df.columns:
         return df
-    month, day = date_month_day(column, kind)
-    return df.withColumns({f"{column}_month": month, f"{column}_day": day}).drop(column)
+    parts = fill.parts(df.sparkSession) if fill is not None else None
+    return with_month_day(df, column, kind, fill=parts).drop(column)
 
 
 def month_key(df: DataFrame, column: str = "MON") -> DataFrame:
     """Reduce day.month text to its month number, in place."""
-    month, _ = date_month_day(column, "day_month")
-    return df.withColumn(column, month)
+    out = with_month_day(df, column, "day_month", month_name="_month_key", day_name="_day_key")
+    return out.withColumn(column, F.col("_month_key")).drop("_month_key", "_day_key")
 
 
 @dataclass
@@ -82,11 +83,24 @@ class DateFill:
     value: str | None
 
     def apply(self, df: DataFrame) -> DataFrame:
+        """Replace missing or unparseable text by the fill value."""
         if self.column not in df.columns or self.value is None:
             return df
         keep = is_parseable_date(self.column, self.kind)
         return df.withColumn(self.column, F.when(keep, F.col(self.column)).otherwise(F.lit(self.value)))
 
+    def parts(self, spark) -> tuple[int | None, int | None]:
+        """(month, day) of the fill value; (None, None) without one."""
+        if self.value is None:
+            return (None, None)
+        month, day = date_month_day(F.lit(self.value), self.kind)
+        row = spark.range(1).select(month.alias("m"), day.alias("d")).first()
+        return (row["m"], row["d"])
+
+    def month_day(self, df: DataFrame, month_name: str | None = None, day_name: str | None = None) -> DataFrame:
+        """Add month and day of the filled text without rewriting the text first."""
+        return with_month_day(df, self.column, self.kind, month_name, day_name, fill=self.parts(df.sparkSession))
+
 
 def fit_date_fill(df: DataFrame, column: str, kind: str = "day_month", value: str | None = None) -> DateFill:
     """Most frequent parseable text of ``column`` (smallest text on ties).

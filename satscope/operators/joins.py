@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from satscope.functions.parsing import date_month_day, measure_or_zero
+from satscope.functions.parsing import measure_or_zero, with_month_day
 from satscope.operators.cleaning import date_parts, drop_constant_columns, fit_date_fill, parse_measures
 from satscope.sources.schemas import (
     CATEGORY_COLUMNS,
@@ -46,18 +46,17 @@ def join_snapshots(survey: DataFrame, snapshots: DataFrame, prune: bool = False)
     rows = parse_measures(rows, SNAPSHOT_MEASURES, fill=0.0)
     contact_fill = fit_date_fill(rows, "CONTACT_DATE", "day_month")
     snap_fill = fit_date_fill(rows, "SNAP_DATE", "day_month_year")
-    rows = snap_fill.apply(contact_fill.apply(rows))
-    rows = date_parts(rows, "CONTACT_DATE", "day_month")
-    rows = date_parts(rows, "SNAP_DATE", "day_month_year")
+    rows = date_parts(rows, "CONTACT_DATE", "day_month", fill=contact_fill)
+    rows = date_parts(rows, "SNAP_DATE", "day_month_year", fill=snap_fill)
     rows = rows.select(*SNAPSHOT_JOIN_COLUMNS)
     return drop_constant_columns(rows) if prune else rows
 
 
 def usage_rows(consumption: DataFrame) -> DataFrame:
     """Consumption with MON reduced to its month and measures parsed, null as 0."""
-    month, _ = date_month_day("MON", "day_month")
-    return consumption.select(
-        KEY, CELL, month.alias("MON"), *[measure_or_zero(c).alias(c) for c in USAGE_MEASURES]
+    months = with_month_day(consumption, "MON", "day_month", month_name="_mon", day_name="_mon_day")
+    return months.select(
+        KEY, CELL, F.col("_mon").alias("MON"), *[measure_or_zero(c).alias(c) for c in USAGE_MEASURES]
     )
 
 

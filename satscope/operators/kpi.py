@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from satscope.functions.parsing import date_month_day, measure_or_zero, parse_measure
+from satscope.functions.parsing import measure_or_zero, parse_measure
 from satscope.operators.cleaning import DateFill, fit_date_fill
 from satscope.sources.schemas import CELL, KPI_MEASURES, KPI_SCORE_COLUMNS
 
@@ -98,12 +98,11 @@ def fit_kpi_date_fill(daily_kpi: DataFrame) -> DateFill:
 
 def daily_kpi_scores(daily_kpi: DataFrame, date_fill: DateFill) -> DataFrame:
     """(CELL_LAC_ID, T_DATE_month, T_DATE_day, 14 scores) per daily report."""
-    filled = parsed_measures(date_fill.apply(daily_kpi))
-    month, day = date_month_day("T_DATE", "day_month")
-    return filled.select(
+    dated = date_fill.month_day(parsed_measures(daily_kpi))
+    return dated.select(
         CELL,
-        month.alias("T_DATE_month"),
-        day.alias("T_DATE_day"),
+        "T_DATE_month",
+        "T_DATE_day",
         *[expr.alias(name) for name, expr in daily_score_columns().items()],
     )
 
@@ -127,9 +126,8 @@ def kpi_monthly_rollup(daily_kpi: DataFrame, date_fill: DateFill | None = None)
     Nulls are ignored in a sum; a month where a measure is always null gives 0.
     """
     date_fill = date_fill or fit_kpi_date_fill(daily_kpi)
-    filled = date_fill.apply(daily_kpi)
-    month, _ = date_month_day("T_DATE", "day_month")
-    parsed = filled.select(CELL, month.alias("T_DATE_month"), *[parse_measure(c).alias(c) for c in KPI_MEASURES])
+    dated = date_fill.month_day(daily_kpi)
+    parsed = dated.select(CELL, "T_DATE_month", *[parse_measure(c).alias(c) for c in KPI_MEASURES])
     return parsed.groupBy(CELL, "T_DATE_month").agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in KPI_MEASURES],

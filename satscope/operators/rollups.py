@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from satscope.functions.columns import first_max_position, safe_ratio, zero_if_null
-from satscope.functions.parsing import date_month_day, measure_or_zero
+from satscope.functions.parsing import measure_or_zero
 from satscope.operators.cleaning import DateFill, MedianFill, fit_date_fill, fit_median_fill
 from satscope.sources.schemas import (
     CATEGORY_COLUMNS,
@@ -36,11 +36,9 @@ def fit_session_time_fill(sessions: DataFrame) -> DateFill:
 
 def session_days(sessions: DataFrame, measure: str, time_fill: DateFill) -> DataFrame:
     """Session rows as (SK_ID, CELL_LAC_ID, month, day, measure), measure null as 0."""
-    filled = time_fill.apply(sessions)
-    month, day = date_month_day("START_TIME", "day_month_time")
-    return filled.select(
-        KEY, CELL, month.alias("START_TIME_month"), day.alias("START_TIME_day"),
-        measure_or_zero(measure).alias(measure),
+    dated = time_fill.month_day(sessions)
+    return dated.select(
+        KEY, CELL, "START_TIME_month", "START_TIME_day", measure_or_zero(measure).alias(measure)
     )
 
 

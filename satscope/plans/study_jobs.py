@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from satscope.functions.columns import first_max_position
-from satscope.functions.parsing import date_month_day, parse_measure
+from satscope.functions.parsing import parse_measure, with_month_day
 from satscope.operators.joins import (
     join_cell_kpi,
     join_consumption,
@@ -53,40 +53,34 @@ SPLITS = ("train", "test")
 def survey_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both surveys in one typed table with split, a validated label and contact date parts."""
     tables = load_study_tables(spark, data_dir)
-    month, day = date_month_day("CONTACT_DATE", "day_month")
-    both = union_align(tables.survey_train, tables.survey_test)
+    both = with_month_day(union_align(tables.survey_train, tables.survey_test), "CONTACT_DATE", "day_month")
     return both.select(
         KEY,
         "split",
         F.when(F.col("split") == "train", F.when(F.col(LABEL).isin(0, 1), F.col(LABEL))).cast("int").alias(LABEL),
-        month.alias("CONTACT_DATE_month"),
-        day.alias("CONTACT_DATE_day"),
+        "CONTACT_DATE_month",
+        "CONTACT_DATE_day",
     )
 
 
 def snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots typed: snapshot month and day, categories, measures as doubles; nothing filled."""
-    df = read_table(spark, data_dir, "subs_features")
-    month, day = date_month_day("SNAP_DATE", "day_month_year")
+    df = with_month_day(read_table(spark, data_dir, "subs_features"), "SNAP_DATE", "day_month_year", MONTH)
     return df.select(
-        KEY, month.alias(MONTH), day.alias("SNAP_DATE_day"), *CATEGORY_COLUMNS,
+        KEY, MONTH, "SNAP_DATE_day", *CATEGORY_COLUMNS,
         *[parse_measure(c).alias(c) for c in SNAPSHOT_MEASURES],
     )
 
 
 def consumption_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage typed: month number and measures as doubles; nothing filled."""
-    df = read_table(spark, data_dir, "subs_bs_consumption")
-    month, _ = date_month_day("MON", "day_month")
-    return df.select(KEY, CELL, month.alias("MON"), *[parse_measure(c).alias(c) for c in USAGE_MEASURES])
+    df = with_month_day(read_table(spark, data_dir, "subs_bs_consumption"), "MON", "day_month", "_mon", "_mon_day")
+    return df.select(KEY, CELL, F.col("_mon").alias("MON"), *[parse_measure(c).alias(c) for c in USAGE_MEASURES])
 
 
 def _session_ingest(spark: SparkSession, data_dir: str, table: str, measure: str) -> DataFrame:
-    df = read_table(spark, data_dir, table)
-    month, day = date_month_day("START_TIME", "day_month_time")
-    return df.select(
-        KEY, CELL, month.alias("START_TIME_month"), day.alias("START_TIME_day"), parse_measure(measure).alias(measure)
-    )
+    df = with_month_day(read_table(spark, data_dir, table), "START_TIME", "day_month_time")
+    return df.select(KEY, CELL, "START_TIME_month", "START_TIME_day", parse_measure(measure).alias(measure))
 
 
 def voice_session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +138,8 @@ def train_subscriber_cell_quality(spark: SparkSession, data_dir: str) -> DataFra
 def snapshot_cell_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot-usage pairs on cells with monthly KPIs, with the best-technology flag."""
     tables = load_study_tables(spark, data_dir)
-    snap_month, _ = date_month_day("SNAP_DATE", "day_month_year")
-    snaps = tables.snapshots.select(KEY, snap_month.alias(MONTH), "INTERNET_TYPE_ID")
+    snaps = with_month_day(tables.snapshots, "SNAP_DATE", "day_month_year", MONTH, "_snap_day")
+    snaps = snaps.select(KEY, MONTH, "INTERNET_TYPE_ID")
     usage = usage_rows(tables.consumption).select(F.col(KEY).alias("_u_key"), "MON", CELL)
     pairs = snaps.join(usage, (F.col(KEY) == F.col("_u_key")) & (F.col(MONTH) == F.col("MON")), "inner")
     kpi = cell_kpi_monthly(tables.daily_kpi)

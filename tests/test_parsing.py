@@ -55,3 +55,22 @@ def test_date_month_day(spark, text, kind, want):
     month, day = date_month_day(F.col("t"), kind)
     row = df.select(month.alias("m"), day.alias("d")).first()
     assert (row["m"], row["d"]) == want
+
+
+@pytest.mark.parametrize("text,kind,want", DATES)
+def test_with_month_day_agrees_with_column_parser(spark, text, kind, want):
+    from satscope.functions.parsing import with_month_day
+
+    df = spark.createDataFrame([(text,)], "t string")
+    row = with_month_day(df, "t", kind).first()
+    assert (row["t_month"], row["t_day"]) == want
+
+
+def test_with_month_day_fill_gives_non_null_columns(spark):
+    from satscope.functions.parsing import with_month_day
+
+    df = spark.createDataFrame([("03.04",), ("31.02",), (None,), ("x",)], "t string")
+    out = with_month_day(df, "t", "day_month", "m", "d", fill=(7, 9))
+    assert [(r["m"], r["d"]) for r in out.collect()] == [(4, 3), (7, 9), (7, 9), (7, 9)]
+    fields = {f.name: f.nullable for f in out.schema.fields}
+    assert fields["m"] is False and fields["d"] is False
