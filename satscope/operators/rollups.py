@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from satscope.functions.columns import first_max_position, safe_ratio, zero_if_null
 from satscope.functions.parsing import measure_or_zero
 from satscope.operators.cleaning import DateFill, MedianFill, fit_date_fill, fit_median_fill
+from satscope.session import cut_lineage
 from satscope.sources.schemas import (
     CATEGORY_COLUMNS,
     CELL,
@@ -107,7 +108,11 @@ def subscriber_month_rollup(
     snapshot's revenue counts once per cell.  ``overrides`` maps a column to
     ``'mean'`` or ``'sum'`` to change its aggregate.
     """
-    fill = fill if fill is not None else fit_rollup_fill(rows)
+    if fill is None:
+        # The exact-median fit scans the rows several times: save them once
+        # so that neither the fit passes nor the roll-up recompute the joins.
+        rows = cut_lineage(rows)
+        fill = fit_rollup_fill(rows)
     featured = with_row_features(fill.apply(rows))
     overrides = overrides or {}
     aggs = []

@@ -26,6 +26,7 @@ from satscope.operators.kpi import cell_kpi_monthly
 from satscope.operators.rollups import (
     ROLLUP_COLUMNS,
     fit_session_time_fill,
+    numeric_profile,
     session_daily_rollup,
     subscriber_cell_quality,
     subscriber_month_rollup,
@@ -40,6 +41,7 @@ from satscope.sources.schemas import (
     KPI_SCORE_COLUMNS,
     LABEL,
     MONTH,
+    PROFILED_MEASURES,
     SNAPSHOT_MEASURES,
     USAGE_MEASURES,
 )
@@ -128,6 +130,17 @@ def train_subscriber_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriber_month_rollup(rows).select(*ROLLUP_COLUMNS)
 
 
+def train_subscriber_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per train subscriber: count, mean, max, min, sum and mode of each monthly measure.
+
+    This is the profile the feature table joins back onto every month of the
+    subscriber, as a table of its own.  Column names are ``_<measure>_<stat>``.
+    """
+    tables = load_study_tables(spark, data_dir)
+    rows = split_rows(tables, "train", cell_kpi_monthly(tables.daily_kpi))
+    return numeric_profile(subscriber_month_rollup(rows), KEY, PROFILED_MEASURES)
+
+
 def train_subscriber_cell_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per surveyed train subscriber and month: usage, revenue and cell quality totals."""
     tables = load_study_tables(spark, data_dir)
