@@ -31,7 +31,7 @@ def parsed_measures(daily_kpi: DataFrame, keep: tuple[str, ...] = (CELL, "T_DATE
 def backfilled_availability() -> dict[str, Column]:
     """Availability per generation (parsed, null as 0), repaired.
 
-    A 2G availability of 0 becomes 1 when 3G or 4G is non-zero (original
+    A 2G availability of 0 becomes 1 when 3G or 4G is non-zero (before repair
     values), and a 3G availability of 0 becomes 1 when 4G is non-zero.
     """
     a2, a3, a4 = _m("CELL_AVAILABILITY_2G"), _m("CELL_AVAILABILITY_3G"), _m("CELL_AVAILABILITY_4G")
