@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from satscope.session import saved
+
 
 def most_frequent_value(df: DataFrame, column: str, where: Column | None = None):
     """Most frequent non-null value of ``column``; the smallest wins ties.
@@ -172,10 +174,13 @@ def running_totals(
     are broadcast, and a window inside each range adds the rest.  The order
     must be total (unique) for repeatable results.  The output keeps the
     input columns and adds one column per entry of ``sums``.
+
+    Spark samples the range boundaries anew in every shuffle, so the ranges
+    are saved once and both steps read the range that is stored with a row.
     """
     keys = [F.col(c) for c in partition_by] + list(order_by)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+    ranged = saved(df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()), "ranges")
     pcols = list(partition_by)
     range_totals = ranged.groupBy(*pcols, "_range").agg(
         *[F.sum(expr).alias(f"_t_{name}") for name, expr in sums.items()]

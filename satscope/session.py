@@ -8,11 +8,10 @@ in local mode, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     # Runtime re-planning: broadcast small sides once their size is known,
@@ -32,43 +31,48 @@ def build_session(master: str = "local[*]", app_name: str = "satscope", **conf:
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for lineage cuts and saved tables.
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the whole cluster shares, the same in every session.
 
-    Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder).  In
-    local mode without one, a fresh temporary folder is set; on a cluster a
-    missing setting is an error, because a machine-local folder is not shared.
+    This is ``spark.checkpoint.dir`` itself, not the randomly named folder
+    that Spark adds to it in each session, so a later session finds what an
+    earlier one saved.  In local mode without that setting, a fresh temporary
+    folder is used; on a cluster a missing setting is an error, because a
+    machine-local folder is not shared.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return root
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="satscope-")
-    sc.setCheckpointDir(root)
-    return root
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="satscope-"))
+    return sc.getCheckpointDir().rpartition("/")[0]
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        return f"{root.rstrip('/')}/satscope/{job}-{uuid.uuid4().hex[:12]}"
-    base = root[len("file:"):] if root.startswith("file:") else root
-    path = os.path.join(base, "satscope", f"{job}-{uuid.uuid4().hex[:12]}")
-    os.makedirs(path, exist_ok=True)
-    return path
+    """A uniquely named folder in the shared root; Spark creates it on the first write."""
+    return f"{shared_root(spark)}/satscope/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new table in the shared root and return a reader of it.
+
+    Unlike a checkpoint, the saved copy has known sizes and lets later steps
+    read only the columns they need.  Lost executors reread it.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def cut_lineage(df):
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared checkpoint folder and return the saved copy.
 
     Used before a DataFrame is read by many jobs (model training), so task
     retries and lost executors recompute from the saved copy, not from the
     whole plan.
     """
-    checkpoint_root(df.sparkSession)
+    shared_root(df.sparkSession)
     return df.checkpoint(eager=True)

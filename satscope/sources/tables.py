@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from satscope.sources.schemas import EXPORT_NAME_CHAR, SCHEMAS
 
 
+STUDY_TABLES = (
+    "subs_csi_train", "subs_csi_test", "subs_features", "subs_bs_consumption",
+    "subs_bs_voice_session", "subs_bs_data_session", "bs_avg_kpi",
+)
+
+
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     ext = {"parquet": "parquet", "csv": "csv"}[fmt]
     return os.path.join(data_dir, f"{name}.{ext}")

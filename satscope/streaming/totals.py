@@ -16,7 +16,6 @@ and no watermark drops anything; the state grows with the number of keys.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,18 +24,15 @@ from pyspark.sql import functions as F
 from satscope.operators.cleaning import DateFill
 from satscope.operators.kpi import daily_kpi_scores
 from satscope.operators.rollups import SESSION_KEYS, session_days
-from satscope.session import checkpoint_root
-from satscope.sources.checkpoint import _fs, latest_version, save_table
+from satscope.session import shared_root
+from satscope.sources.checkpoint import _fs, latest_version, qualified_path, save_table
 from satscope.sources.schemas import CELL, KPI_SCORE_COLUMNS, SCHEMAS
 
 
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     """A folder for one stream over one source, stable across restarts."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return f"{root.rstrip('/')}/satscope/streams/{name}/{digest}"
+    digest = hashlib.sha1(qualified_path(spark, source).encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/satscope/streams/{name}/{digest}"
 
 
 def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:

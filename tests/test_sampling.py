@@ -57,3 +57,21 @@ def test_consecutive_index_is_dense(spark):
     df = spark.range(1000).select(((F.col("id") * 7919) % 1000).alias("v")).repartition(6)
     got = sorted((r["v"], r["row_index"]) for r in consecutive_index(df, [F.col("v")]).collect())
     assert [i for _, i in got] == list(range(1, 1001))
+
+
+def test_consecutive_index_is_exact_on_wide_rows_over_many_ranges(spark):
+    df = spark.range(400_000).select(
+        (F.hash("id").cast("long") * 1_000_003 + F.col("id")).alias("v"), "id", F.sha2(F.col("id").cast("string"), 256).alias("extra")
+    )
+    got = consecutive_index(df, [F.col("v")])
+    row = got.agg(
+        F.count_distinct("row_index").alias("n"), F.min("row_index").alias("lo"), F.max("row_index").alias("hi")
+    ).first()
+    assert tuple(row) == (400_000, 1, 400_000)
+
+
+def test_upsampling_many_rows_is_balanced_and_repeatable(spark):
+    df = spark.range(400_000).select("id", F.when(F.col("id") % 5 == 0, 1).otherwise(0).alias("y"), F.rand(1).alias("x"))
+    once, again = (upsample_minority(df, "y", ["id"]).where("y = 1").groupBy("id").count() for _ in range(2))
+    assert once.agg(F.sum("count")).first()[0] == 320_000
+    assert once.exceptAll(again).count() == 0
