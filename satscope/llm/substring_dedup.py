@@ -10,7 +10,7 @@ those that may, and only they are grouped exactly:
    window is counted under its smallest half-length word sequence, which
    neighbouring windows mostly share.  Equal windows have equal smallest
    sequences, so this can overestimate a window's count but never miss one.
-2. A second pass emits the windows whose cells are all set, by a 128-bit key.
+2. A second pass emits the windows whose cells are all set, by a 96-bit key.
    Grouping by that key gives the smallest document id of each window, and a
    join tells every later document which of its windows to remove.
 
@@ -152,12 +152,12 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                     batch.column(1).take(rows),
                     pa.array(starts[seen], pa.int32()),
                     pa.array(_rolling(own, window, FIRST)[places].view(np.int64)),
-                    pa.array(_rolling(own, window, SECOND)[places].view(np.int64)),
+                    pa.array((_rolling(own, window, SECOND)[places] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                 ], ["doc_id", "version", "start", "k1", "k2"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     hashed = docs.where("doc_id IS NOT NULL").select("doc_id", F.hash("text").alias("version"), _word_hashes(F.col("text")))
-    found = saved(hashed.mapInArrow(candidates, f"doc_id {kind}, version int, start int, k1 long, k2 long"), "windows")
+    found = saved(hashed.mapInArrow(candidates, f"doc_id {kind}, version int, start int, k1 long, k2 int"), "windows")
     owner = found.groupBy("k1", "k2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = found.join(owner.drop("last"), ["k1", "k2"]).where("first < doc_id")
     starts = later.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("start")).alias("starts"))

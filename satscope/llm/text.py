@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GAP = r"[ \t-\r]+"
-WORD = r"[^ \t-\r]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -24,7 +23,15 @@ def split_words(text: Column) -> Column:
 
 def count_words(text: Column) -> Column:
     """How many words :func:`split_words` gives, as a long."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(split_words(text)).cast("long")
+
+
+def count_matches(text: Column, pattern: str) -> Column:
+    """How often a pattern that can't match nothing occurs, as a long.
+
+    ``regexp_count`` copies the text at every match; cutting it there does not.
+    """
+    return (F.size(F.split(text, pattern)) - 1).cast("long")
 
 
 def free_name(columns: list[str], base: str) -> str:
@@ -33,3 +40,8 @@ def free_name(columns: list[str], base: str) -> str:
     while base.lower() in taken:
         base = f"_{base}"
     return base
+
+
+def broadcast_if(small: bool, df: DataFrame) -> DataFrame:
+    """A hint to send ``df`` whole to every task, given only where its checked size allows it."""
+    return F.broadcast(df) if small else df
