@@ -81,4 +81,5 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every web page without the lines that its host repeats."""
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     texts = pages.select("page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
-    return remove_boilerplate(texts, "host", removed="n_removed")
+    # Saved first, so that counting and removing lines don't both parse the HTML.
+    return remove_boilerplate(saved(texts, "page-texts"), "host", removed="n_removed")
