@@ -12,7 +12,7 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -189,9 +189,18 @@ def fit_median_fill(
     return MedianFill(medians)
 
 
-def category_text(c: str):
-    """Category value as text: shortest decimal with at least one fractional digit."""
-    return F.col(c).cast("double").cast("string")
+def category_text(value: Column) -> Column:
+    """A category code as text: the shortest decimal with at least one fractional digit.
+
+    Spark writes doubles from ten million up, and those below a thousandth,
+    with an exponent; they are written out here.  Only numbers that 38 decimal
+    digits can't hold keep it.
+    """
+    number = value.cast("double")
+    short = number.cast("string")
+    plain = F.regexp_replace(short.try_cast("decimal(38,17)").cast("string"), r"(\.\d+?)0+$", "$1")
+    exact = short.contains("E") & (plain.try_cast("double") == number)
+    return F.when(exact, plain).otherwise(short)
 
 
 @dataclass
@@ -214,7 +223,7 @@ class LabelEncoding:
                 continue
             mapping = F.create_map(*[x for i, s in enumerate(labels) for x in (F.lit(s), F.lit(i))])
             filled = F.coalesce(F.col(c).cast("double"), F.lit(self.fills.get(c)).cast("double"))
-            code = F.element_at(mapping, filled.cast("string")) if labels else F.lit(None).cast("int")
+            code = F.element_at(mapping, category_text(filled)) if labels else F.lit(None).cast("int")
             missing = len(labels) if unseen is None else unseen
             out[c] = F.when(filled.isNull(), F.lit(None).cast("int")).otherwise(
                 F.coalesce(code, F.lit(missing))
@@ -240,7 +249,7 @@ def fit_label_encoding(df: DataFrame, columns: Sequence[str], max_labels: int =
     fills = fit_median_fill(df, columns, exact=True).values
     filled = MedianFill(fills).apply(df)
     parts = [
-        filled.select(F.lit(c).alias("c"), category_text(c).alias("t")).where(F.col("t").isNotNull()).distinct()
+        filled.select(F.lit(c).alias("c"), category_text(F.col(c)).alias("t")).where(F.col("t").isNotNull()).distinct()
         for c in columns
     ]
     labels: dict[str, list[str]] = {c: [] for c in columns}

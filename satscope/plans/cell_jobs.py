@@ -21,15 +21,15 @@ from satscope.operators.kpi import (
     parsed_measures,
 )
 from satscope.plans import sqltext as S
-from satscope.session import new_work_dir
-from satscope.sources.checkpoint import load_table, save_table
+from satscope.session import new_work_dir, shared_root
+from satscope.sources.checkpoint import input_digest, load_table, save_table, saved_or_build
 from satscope.sources.schemas import (
     AVAILABILITY_MEASURES,
     CELL,
     KPI_MEASURES,
     KPI_SCORE_COLUMNS,
 )
-from satscope.sources.tables import read_table
+from satscope.sources.tables import read_table, table_path
 
 
 def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +95,10 @@ def monthly_cell_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reloaded_cell_kpi_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the monthly KPI table as a checkpoint, then reload it as a later run would."""
-    path = new_work_dir(spark, "table_checkpoint")
-    save_table(cell_kpi_monthly(_kpi(spark, data_dir)), path)
-    return load_table(spark, path)
+    """The monthly KPI table, built once for each state of its input and reloaded by later runs."""
+    state = input_digest(spark, [table_path(data_dir, "bs_avg_kpi")])
+    path = f"{shared_root(spark)}/satscope/cell_kpi_monthly/{state}"
+    return saved_or_build(spark, path, lambda: cell_kpi_monthly(_kpi(spark, data_dir)))
 
 
 # ---------------------------------------------------------------------------

@@ -20,7 +20,7 @@ from satscope.operators.rollups import ROLLUP_COLUMNS, home_cell
 from satscope.plans import sqltext as S
 from satscope.plans.study_jobs import TRAIN_SUBSCRIBER_MONTHS_SQL, train_subscriber_months
 from satscope.sources.schemas import CELL, KEY, LABEL, MONTH, SCHEMAS, SNAPSHOT_MEASURES
-from satscope.sources.tables import read_table
+from satscope.sources.tables import read_table, table_path
 
 
 def snapshot_measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,8 @@ def survey_incomplete_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which snapshot columns a per-subscriber profile would use."""
-    df = read_table(spark, data_dir, "subs_features")
+    """Which snapshot columns a per-subscriber profile would use, by their stored types."""
+    df = spark.read.parquet(table_path(data_dir, "subs_features"))
     rows = numeric_column_report(df, KEY, drop=[CELL])
     return spark.createDataFrame(rows, "column string, kept boolean")
 

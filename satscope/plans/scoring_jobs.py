@@ -20,8 +20,8 @@ from satscope.operators.evaluation import (
 )
 from satscope.operators.sampling import holdout_split, kfold_assign, upsample_minority
 from satscope.plans.study_jobs import train_subscriber_months
-from satscope.session import new_work_dir
-from satscope.sources.checkpoint import load_table, save_table
+from satscope.session import shared_root
+from satscope.sources.checkpoint import load_table, place_name, save_table
 from satscope.sources.schemas import KEY, LABEL, MONTH
 from satscope.sources.tables import read_table
 
@@ -69,7 +69,9 @@ def export_predictions(predictions: DataFrame, path: str) -> DataFrame:
 
 
 def exported_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return export_predictions(test_predictions(spark, data_dir), new_work_dir(spark, "predictions"))
+    """Test predictions as CSV, in one place for each input folder; a new export replaces the last."""
+    path = f"{shared_root(spark)}/satscope/predictions/{place_name(spark, data_dir)}"
+    return export_predictions(test_predictions(spark, data_dir), path)
 
 
 def ranked_importances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -127,3 +127,10 @@ def test_standardize_uses_sample_sd(spark):
 def test_select_numeric_columns(spark):
     df = spark.createDataFrame([(1, 2, "a", 3.0, 4)], "SK_ID int, SK_ID_OLD int, s string, x double, n int")
     assert cleaning.select_numeric_columns(df, "SK_ID", drop=["n"]).columns == ["SK_ID", "x"]
+
+
+def test_category_text_has_no_exponent(spark):
+    values = {2.0: "2.0", 6.5: "6.5", 1e7: "10000000.0", 12345678.5: "12345678.5", -1e9: "-1000000000.0", 0.0001: "0.0001"}
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "c double")
+    got = {r["c"]: r["t"] for r in df.select("c", cleaning.category_text(df["c"]).alias("t")).collect()}
+    assert got == values | {None: None}
