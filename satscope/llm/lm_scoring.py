@@ -6,9 +6,9 @@ others share one of its tokens, and a word's probability among them is its
 smoothed share of the corpus counts.  So every word of a text has a
 probability, and a text's score is the log10 probability of all of it.
 
-The network is fitted on about ``TRAINING_WORDS`` words from training documents
-chosen by a hash, in ``TASKS`` tasks whose weights are averaged after every
-round.  Counts, and scores, cover all documents.
+The network reads every training document in each of ``ROUNDS`` rounds.  A
+round is shared out to tasks, one for about ``TASK_WORDS`` words, whose weights
+are averaged at its end.
 
 Counts of up to ``COMMON`` frequent words go to every task; the counts of other
 words are joined.  A document is held out when the CRC-32 of its id as text
@@ -18,11 +18,14 @@ one, whose only token is its end.  Repeated rows are scored one by one.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,8 @@ from satscope.llm import recurrent
 from satscope.llm.text import split_words
 from satscope.session import saved
 
-TRAINING_WORDS = 1_000_000
+TASK_WORDS = 2_000_000
+#: TASKS is the least number of tasks.
 TASKS, ROUNDS = 8, 3
 COMMON = 500_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -65,29 +69,52 @@ class Words:
         return np.where(hit, self.counts[at], 0), np.where(hit, self.tokens[at], OTHER)
 
 
-def _texts(column: pa.ListArray, words: Words) -> list[np.ndarray]:
+def _texts(tokens: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Each document's network tokens, its end last."""
-    tokens = words.find(column.values.to_numpy())[1]
-    offsets = column.offsets.to_numpy()
     return [np.append(tokens[a:b], END) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
-def fit_network(sample: DataFrame, words: Words, counts: np.ndarray) -> recurrent.Weights:
-    """Train on a (words) table: every round, tasks start alike and their weights are averaged."""
+def _average(learned: DataFrame) -> recurrent.Weights | None:
+    """The mean of all tasks' weights, added up in part before they are gathered."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = {}, 0
+        for batch in batches:
+            for value in batch.column(0):
+                total = {k: total.get(k, 0) + w.astype(np.float64) for k, w in pickle.loads(value.as_py()).items()}
+                n += 1
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((total, n))], pa.binary())], ["part"])
+
+    parts = [pickle.loads(row["part"]) for row in learned.mapInArrow(add, "part binary").collect()]
+    n = sum(n for _, n in parts)
+    return {k: (sum(total[k] for total, _ in parts) / n).astype(np.float32) for k in parts[0][0]} if parts else None
+
+
+def fit_network(texts: DataFrame, words: Words, counts: np.ndarray) -> recurrent.Weights:
+    """Train on all rows of a (words) table: every round, tasks start alike and their weights are averaged."""
+    spark = texts.sparkSession
+    known = spark.sparkContext.broadcast(words)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(0)
+            tokens = known.value.find(column.values.to_numpy())[1].astype(np.int16)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(column.offsets, pa.array(tokens))], ["tokens"])
+
     weights = recurrent.new_weights(counts)
-    sample = saved(sample.repartition(TASKS), "training-texts")
+    tokens = saved(texts.mapInArrow(number, "tokens array<short>"), "training-texts")
+    tasks = max(TASKS, math.ceil(counts.sum() / TASK_WORDS))
     for _ in range(ROUNDS):
-        start = sample.sparkSession.sparkContext.broadcast((words, weights))
+        start = spark.sparkContext.broadcast(weights)
 
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, p = start.value
-            texts = [t for batch in batches for t in _texts(batch.column(0), known)]
-            if texts:
-                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(recurrent.train(p, texts))], pa.binary())], ["weights"])
+        def learn(batches: Iterator[pa.RecordBatch], start: Broadcast = start) -> Iterator[pa.RecordBatch]:
+            first = next(batches, None)
+            if first is not None:
+                texts = (_texts(b.column(0).values.to_numpy(), b.column(0).offsets.to_numpy()) for b in chain([first], batches))
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(recurrent.train(start.value, texts))], pa.binary())], ["weights"])
 
-        learned = [pickle.loads(row["weights"]) for row in sample.mapInArrow(learn, "weights binary").collect()]
-        if learned:
-            weights = {k: np.mean([w[k] for w in learned], axis=0, dtype=np.float32) for k in weights}
+        weights = _average(saved(tokens.repartition(tasks).mapInArrow(learn, "weights binary"), "task-weights")) or weights
     return weights
 
 
@@ -113,9 +140,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     # What a word outside the network's vocabulary is a share of; 1 is for words never seen.
     others = float(by_token[OTHER] + n_distinct - in_network.sum() + 1)
 
-    share = min(1.0, TRAINING_WORDS / max(1, n_words))
-    chosen = F.pmod(F.xxhash64("doc_id", F.size("words")), F.lit(1 << 20)) < F.lit(share * (1 << 20))
-    weights = fit_network(learned.where(chosen).select("words"), words, by_token)
+    weights = fit_network(learned.select("words"), words, by_token)
     shared = spark.sparkContext.broadcast((words, weights))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +157,7 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), batch.column(2), pa.array(np.diff(offsets).astype(np.int64) + 1),
                 pa.array(per_text(c > 0).astype(np.int64)), pa.array(per_text(logs)),
-                pa.array(recurrent.score(p, _texts(column, known)) / np.log(10) + fixed),
+                pa.array(recurrent.score(p, _texts(tokens, offsets)) / np.log(10) + fixed),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(own[rare])),
             ], ["row", "doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"])
 

@@ -8,6 +8,8 @@ from window to window to its end.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 CLASSES, PER_CLASS = 32, 32
@@ -37,14 +39,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * x) + 1)
 
 
-def _step(p: Weights, tokens: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The state after reading ``tokens``, and what its gradient needs."""
-    x = p["embed"][tokens]
-    gx, gh = x @ p["w"] + p["b"], h @ p["u"]
+def _inputs(p: Weights) -> np.ndarray:
+    """What each token that is read adds to the gates."""
+    return p["embed"] @ p["w"] + p["b"]
+
+
+def _step(p: Weights, gx: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The state after reading tokens with the inputs ``gx``, and what its gradient needs."""
+    gh = h @ p["u"]
     gates = _sigmoid(gx[:, : 2 * HIDDEN] + gh[:, : 2 * HIDDEN])
     z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
     n = np.tanh(gx[:, 2 * HIDDEN :] + r * gh[:, 2 * HIDDEN :])
-    return n + z * (h - n), x, h, z, r, n, gh[:, 2 * HIDDEN :]
+    return n + z * (h - n), h, z, r, n, gh[:, 2 * HIDDEN :]
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -67,17 +73,22 @@ def _outputs(p: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights
         back = d @ p["c"].T
     order = np.argsort(kind, kind="stable")
     bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-    for k in np.flatnonzero(np.diff(bounds)):
-        own = order[bounds[k] : bounds[k + 1]]
-        inside = _log_softmax(states[own] @ p["i"][k] + p["i0"][k])
-        row = np.arange(len(own))
-        found[own] += inside[row, place[own]]
-        if grads is not None:
-            d = np.exp(inside)
-            d[row, place[own]] -= 1
-            grads["i"][k] += states[own].T @ d
-            grads["i0"][k] += d.sum(0)
-            back[own] += d @ p["i"][k].T
+    slices = [(k, slice(bounds[k], bounds[k + 1])) for k in np.flatnonzero(np.diff(bounds))]
+    own, place = states[order], place[order]
+    inside = np.empty((len(targets), PER_CLASS), np.float32)
+    for k, part in slices:
+        inside[part] = own[part] @ p["i"][k] + p["i0"][k]
+    inside = _log_softmax(inside)
+    found[order] += inside[every, place]
+    if grads is not None:
+        d = np.exp(inside)
+        d[every, place] -= 1
+        inner = np.empty_like(own)
+        for k, part in slices:
+            grads["i"][k] += own[part].T @ d[part]
+            grads["i0"][k] += d[part].sum(0)
+            inner[part] = d[part] @ p["i"][k].T
+        back[order] += inner
     return found, back
 
 
@@ -97,11 +108,12 @@ def score(p: Weights, texts: list[np.ndarray]) -> np.ndarray:
     total = np.zeros(len(texts))
     h = np.zeros((len(texts), HIDDEN), np.float32)
     before = np.full(len(texts), VOCABULARY)
+    inputs = _inputs(p)
     waiting: list[tuple[np.ndarray, np.ndarray]] = []
     held = 0
     for t in range(int(lengths[0])):
         n = int(np.searchsorted(-lengths, -t, side="left"))  # texts longer than t
-        h = _step(p, before[:n], h[:n])[0]
+        h = _step(p, inputs[before[:n]], h[:n])[0]
         before = tokens[starts[:n] + t]
         waiting.append((h, before))
         held += n
@@ -114,46 +126,66 @@ def score(p: Weights, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def train(p: Weights, texts: list[np.ndarray], rows: int = 64, rate: float = RATE) -> Weights:
-    """One pass of truncated backpropagation over the texts, with Adam steps."""
+def train(p: Weights, batches: Iterable[list[np.ndarray]], rows: int = 64, rate: float = RATE) -> Weights:
+    """One pass of truncated backpropagation over all batches of texts, with Adam steps.
+
+    Only one batch is held at a time.
+    """
     p = {k: v.copy() for k, v in p.items()}
     first, second, steps = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
-    texts = sorted((t for t in texts if len(t)), key=len)
-    groups = [texts[i : i + rows] for i in range(0, len(texts), rows)]
-    for g in np.random.default_rng(2).permutation(len(groups)):
-        _, lengths, starts = _rows(groups[g])
-        tokens = np.concatenate(groups[g]).astype(np.int64)
-        h, before = np.zeros((len(lengths), HIDDEN), np.float32), np.full(len(lengths), VOCABULARY)
-        for at in range(0, int(lengths[0]), WINDOW):
-            grads = {k: np.zeros_like(v) for k, v in p.items()}
-            trail, states, targets = [], [], []
-            for t in range(at, min(at + WINDOW, int(lengths[0]))):
-                n = int(np.searchsorted(-lengths, -t, side="left"))
-                h, *kept = _step(p, before[:n], h[:n])
-                trail.append((before[:n], *kept))
-                before = tokens[starts[:n] + t]
-                states.append(h)
-                targets.append(before)
-            _, back = _outputs(p, np.concatenate(states), np.concatenate(targets), grads)
-            later = np.zeros((0, HIDDEN), np.float32)
-            end = len(back)
-            for read, x, old, z, r, new, gn in reversed(trail):
-                d = back[end - len(read) : end].copy()
-                end -= len(read)
-                d[: len(later)] += later
-                dn = d * (1 - z) * (1 - new * new)
-                gates = np.concatenate([d * (old - new) * z * (1 - z), dn * gn * r * (1 - r)], axis=1)
-                dx, dh = np.concatenate([gates, dn], axis=1), np.concatenate([gates, dn * r], axis=1)
-                grads["w"] += x.T @ dx
-                grads["b"] += dx.sum(0)
-                grads["u"] += old.T @ dh
-                np.add.at(grads["embed"], read, dx @ p["w"].T)
-                later = d * z + dh @ p["u"].T
-            steps += 1
-            scale = 1 / max(1, len(back))
-            for k, g_ in grads.items():
-                g_ = np.clip(g_ * scale, -1, 1)
-                first[k] += 0.1 * (g_ - first[k])
-                second[k] += 0.01 * (g_ * g_ - second[k])
-                p[k] -= rate * (first[k] / (1 - 0.9**steps)) / (np.sqrt(second[k] / (1 - 0.99**steps)) + 1e-6)
+    rng = np.random.default_rng(2)
+    for texts in batches:
+        texts = sorted((t for t in texts if len(t)), key=len)
+        groups = [texts[i : i + rows] for i in range(0, len(texts), rows)]
+        for g in rng.permutation(len(groups)):
+            for grads, n in _gradients(p, groups[g]):
+                steps += 1
+                for k, total in grads.items():
+                    mean = np.clip(total / n, -1, 1)
+                    first[k] += 0.1 * (mean - first[k])
+                    second[k] += 0.01 * (mean * mean - second[k])
+                    p[k] -= rate * (first[k] / (1 - 0.9**steps)) / (np.sqrt(second[k] / (1 - 0.99**steps)) + 1e-6)
     return p
+
+
+def _gradients(p: Weights, texts: list[np.ndarray]) -> Iterator[tuple[Weights, int]]:
+    """Each window's summed gradients and number of tokens; ``p`` may change between windows."""
+    _, lengths, starts = _rows(texts)
+    tokens = np.concatenate(texts).astype(np.int64)
+    h, before = np.zeros((len(lengths), HIDDEN), np.float32), np.full(len(lengths), VOCABULARY)
+    for at in range(0, int(lengths[0]), WINDOW):
+        grads = {k: np.zeros_like(v) for k, v in p.items()}
+        inputs = _inputs(p)
+        trail, read, states, targets = [], [], [], []
+        for t in range(at, min(at + WINDOW, int(lengths[0]))):
+            n = int(np.searchsorted(-lengths, -t, side="left"))
+            read.append(before[:n])
+            h, *kept = _step(p, inputs[read[-1]], h[:n])
+            trail.append(kept)
+            before = tokens[starts[:n] + t]
+            states.append(h)
+            targets.append(before)
+        _, back = _outputs(p, np.concatenate(states), np.concatenate(targets), grads)
+        dx, dh = np.empty((len(back), 3 * HIDDEN), np.float32), np.empty((len(back), 3 * HIDDEN), np.float32)
+        later = np.zeros((0, HIDDEN), np.float32)
+        end = len(back)
+        for old, z, r, new, gn in reversed(trail):
+            part = slice(end - len(old), end)
+            end -= len(old)
+            d = back[part]
+            d[: len(later)] += later
+            dn = d * (1 - z) * (1 - new * new)
+            dx[part, :HIDDEN] = dh[part, :HIDDEN] = d * (old - new) * z * (1 - z)
+            dx[part, HIDDEN : 2 * HIDDEN] = dh[part, HIDDEN : 2 * HIDDEN] = dn * gn * r * (1 - r)
+            dx[part, 2 * HIDDEN :] = dn
+            dh[part, 2 * HIDDEN :] = dn * r
+            later = d * z + dh[part] @ p["u"].T
+        grads["u"] += np.concatenate([old for old, *_ in trail]).T @ dh
+        seen = np.concatenate(read)
+        order = np.argsort(seen, kind="stable")
+        own, begins = np.unique(seen[order], return_index=True)
+        by_token = np.add.reduceat(dx[order], begins, axis=0)
+        grads["w"] += p["embed"][own].T @ by_token
+        grads["b"] += by_token.sum(0)
+        grads["embed"][own] += by_token @ p["w"].T
+        yield grads, len(back)
