@@ -159,15 +159,19 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE) -> DataFrame:
-    """The rows of ``docs`` whose id is their group's smallest; of rows that repeat an id, one stays.
+    """One row of ``docs`` for each group: the one with the smallest id, and of its texts the one with the smallest hash.
 
-    Rows without an id can't be told apart and all stay.
+    Rows that share an id but not a text are judged apart.  Rows without an id
+    stay only where their whole group has none.
     """
-    groups = simhash_groups(docs, doc_id, text, shingle)
-    key = free_name(docs.columns, "kept_id")
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
-    with_id = docs.join(kept, docs[doc_id] == F.col(key), "left_semi").dropDuplicates([doc_id])
-    return with_id.unionByName(docs.where(docs[doc_id].isNull()))
+    key = free_name(docs.columns, "row_key")
+    kept = free_name([*docs.columns, key], "kept_key")
+    content = F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
+    # A null sorts first, so a flag in front puts rows without an id last.
+    keyed = docs.withColumn(key, F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), content.alias("content")))
+    groups = simhash_groups(keyed, key, text, shingle)
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(kept)).distinct()
+    return keyed.join(firsts, F.col(key) == F.col(kept), "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

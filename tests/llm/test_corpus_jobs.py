@@ -61,6 +61,14 @@ def test_near_duplicates_share_a_group(docs):
     assert got[1] == got[0] == 0 and got[6] == got[5] == 5 and got[4] == 4
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (prose(seed, 80) for seed in (11, 12, 13, 14))
+    rows = [(1, a), (1, b), (2, a), (2, a), (None, b), (None, c), (None, c), (3, d), (3, d), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r["doc_id"], r["text"] or "") for r in simhash.keep_one_per_group(docs).collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (1, b), (None, c), (3, d), (None, "")], key=str)
+
+
 def test_benchmark_passages_are_found(spark, docs):
     items = spark.createDataFrame([(1, prose(4, 300)[:200]), (2, None), (3, "not there at all")], "item_id long, text string")
     assert [r["doc_id"] for r in decontamination.contaminated_documents(docs, items).collect()] == [4]
