@@ -19,8 +19,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that over a twentieth of their source's texts share."""
-    cleaned = remove_boilerplate(docs, "source", max_ratio=0.05)
+    """Documents without lines that many of their source's texts share."""
+    cleaned = remove_boilerplate(docs, "source")
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -10,6 +10,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from satscope.llm import decontamination, line_dedup, mixing, quality, secrets, simhash, substring_dedup
 
 
@@ -90,3 +91,10 @@ def test_lines_that_a_site_repeats_go(spark):
     pages = spark.createDataFrame(rows, "id long, site string, text string")
     got = {r["id"]: r["text"] for r in line_dedup.remove_boilerplate(pages, "site", max_ratio=0.5).collect()}
     assert got == {i: f"own {i}" for i in range(10)} | {10: "menu", 11: None}
+
+
+def test_pipeline_removes_lines_of_a_fortieth_of_a_source(spark):
+    rows = [(i, "s", f"own {i}\nmenu" if i < 5 else f"own {i}", 0) for i in range(200)]
+    pages = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.without_boilerplate(spark, pages, "").collect()}
+    assert got == {i: f"own {i}" for i in range(200)}
