@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satscope.sources.schemas import EXPORT_NAME_CHAR, SCHEMAS
-
+from satscope.sources.exports import read_export
+from satscope.sources.schemas import SCHEMAS
 
 STUDY_TABLES = (
     "subs_csi_train", "subs_csi_test", "subs_features", "subs_bs_consumption",
@@ -23,31 +23,11 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table with its declared schema.
-
-    Parquet files are read with the schema directly.  Headed CSV exports use
-    ``;`` as separator and ``#`` in names; every field is read as text and then
-    cast by name, so a different column order in the file does not matter.
-    """
-    schema = SCHEMAS[name]
+    """Read one input table, from Parquet or an export (``csv``), with its declared schema."""
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", ";")
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    renamed = raw.toDF(*[c.replace(EXPORT_NAME_CHAR, "_") for c in raw.columns])
-    return renamed.select(
-        *[
-            (F.col(f.name) if f.name in renamed.columns else F.lit(None))
-            .cast(f.dataType)
-            .alias(f.name)
-            for f in schema.fields
-        ]
-    )
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return read_export(spark, path, SCHEMAS[name])
 
 
 @dataclass(frozen=True)

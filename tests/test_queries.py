@@ -13,7 +13,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from satscope.plans import cell_jobs, cleaning_jobs, profile_jobs, scoring_jobs, study_jobs
+from satscope.plans import cell_jobs, cleaning_jobs, insight_jobs, intake_jobs, profile_jobs, scoring_jobs, study_jobs
 
 TABLES = [
     "subs_csi_train", "subs_csi_test", "subs_features", "subs_bs_consumption",
@@ -37,6 +37,10 @@ CASES = [
     (study_jobs.voice_day_rows, study_jobs.VOICE_DAY_ROWS_SQL),
     (study_jobs.voice_data_day_rows, study_jobs.VOICE_DATA_DAY_ROWS_SQL),
     (study_jobs.survey_union, study_jobs.SURVEY_UNION_SQL),
+    (intake_jobs.unreadable_values, intake_jobs.UNREADABLE_VALUES_SQL),
+    (insight_jobs.train_test_drift, insight_jobs.TRAIN_TEST_DRIFT_SQL),
+    (insight_jobs.pre_contact_experience, insight_jobs.PRE_CONTACT_EXPERIENCE_SQL),
+    (insight_jobs.cell_dissatisfaction, insight_jobs.CELL_DISSATISFACTION_SQL),
     (cell_jobs.kpi_availability_backfill, cell_jobs.KPI_AVAILABILITY_BACKFILL_SQL),
     (cell_jobs.kpi_availability_scores, cell_jobs.KPI_AVAILABILITY_SCORES_SQL),
     (cell_jobs.kpi_failure_scores, cell_jobs.KPI_FAILURE_SCORES_SQL),
