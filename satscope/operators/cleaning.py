@@ -10,14 +10,19 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from satscope.functions.parsing import date_month_day, is_parseable_date, parse_measure, with_month_day
-from satscope.operators.stats import approx_medians, exact_medians, most_frequent_value
+from satscope.operators.stats import approx_medians, consecutive_index, exact_medians, most_frequent_value
+from satscope.session import saved
+from satscope.sources.checkpoint import load_table, save_table, table_metadata
+
+#: Codes of one column that are sent to every task.
+BROADCAST_CODES = 100_000
 
 
 def present(df: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -119,6 +124,17 @@ def fit_date_fill(df: DataFrame, column: str, kind: str = "day_month", value: st
     return DateFill(column, kind, mode)
 
 
+def fit_date_fills(df: DataFrame, kinds: dict[str, str]) -> list[DateFill]:
+    """What :func:`fit_date_fill` gives for each column, in one pass for all; ``kinds`` has the columns' formats."""
+    texts = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.when(is_parseable_date(c, kind), F.col(c)).alias("text")) for c, kind in kinds.items()
+    ])
+    counted = df.select(F.inline(texts)).where("text IS NOT NULL").groupBy("column", "text").agg(F.count(F.lit(1)).alias("n"))
+    best = counted.groupBy("column").agg(F.min_by("text", F.struct(-F.col("n"), "text")).alias("text"))
+    modes = {r["column"]: r["text"] for r in best.collect()}
+    return [DateFill(c, kind, modes.get(c)) for c, kind in kinds.items()]
+
+
 @dataclass
 class MeanStd:
     """Fitted mean and sample standard deviation of numeric columns."""
@@ -205,65 +221,57 @@ def category_text(value: Column) -> Column:
 
 @dataclass
 class LabelEncoding:
-    """Fitted category encoding: median fills and the sorted distinct texts per column."""
+    """Fitted category encoding: median fills, and a (column, text, code) table with the number of codes per column."""
 
     fills: dict[str, float | None]
-    labels: dict[str, list[str]] = field(default_factory=dict)
+    sizes: dict[str, int]
+    codes: DataFrame
 
     def apply(self, df: DataFrame, unseen: int | None = None) -> DataFrame:
         """Replace each fitted column by the 0-based position of its text.
 
         Text not seen while fitting gets ``unseen`` (default: the number of
-        fitted labels).  The mapping is a small literal map, so no join is
-        needed and the encoding stays inside generated code.
+        fitted codes).  Each column's codes are joined; those of up to
+        ``BROADCAST_CODES`` texts go to every task, so the rows stay in place.
         """
-        out = {}
-        for c, labels in self.labels.items():
-            if c not in df.columns:
-                continue
-            mapping = F.create_map(*[x for i, s in enumerate(labels) for x in (F.lit(s), F.lit(i))])
+        names = df.columns
+        for c in present(df, self.sizes):
+            own = self.codes.where(F.col("column") == c).select(F.col("text").alias("_text"), F.col("code").alias("_code"))
             filled = F.coalesce(F.col(c).cast("double"), F.lit(self.fills.get(c)).cast("double"))
-            code = F.element_at(mapping, category_text(filled)) if labels else F.lit(None).cast("int")
-            missing = len(labels) if unseen is None else unseen
-            out[c] = F.when(filled.isNull(), F.lit(None).cast("int")).otherwise(
-                F.coalesce(code, F.lit(missing))
-            ).cast("int")
-        return df.withColumns(out)
+            small = self.sizes[c] <= BROADCAST_CODES
+            missing = F.lit(self.sizes[c] if unseen is None else unseen)
+            code = F.when(F.col("_category").isNotNull(), F.coalesce("_code", missing)).cast("int")
+            joined = df.withColumn("_category", category_text(filled)).join(
+                F.broadcast(own) if small else own, F.col("_category") == F.col("_text"), "left")
+            df = joined.withColumn(c, code).select(*names)
+        return df
 
-    def to_json(self) -> str:
-        return json.dumps({"fills": self.fills, "labels": self.labels})
+    def save(self, path: str) -> None:
+        save_table(self.codes, path, metadata={"fills": self.fills, "sizes": self.sizes})
 
     @staticmethod
-    def from_json(text: str) -> "LabelEncoding":
-        d = json.loads(text)
-        return LabelEncoding(d["fills"], d["labels"])
+    def load(spark: SparkSession, path: str) -> "LabelEncoding":
+        meta = table_metadata(spark, path)
+        return LabelEncoding(meta["fills"], meta["sizes"], load_table(spark, path))
 
 
-def fit_label_encoding(df: DataFrame, columns: Sequence[str], max_labels: int = 100_000) -> LabelEncoding:
-    """Fit median fills, then the byte-ordered distinct texts of each category.
+def fit_label_encoding(df: DataFrame, columns: Sequence[str]) -> LabelEncoding:
+    """Fit median fills, then number the distinct texts of each category in byte order.
 
-    Category columns hold a bounded set of codes; ``max_labels`` guards that
-    bound before anything is brought to the driver.
+    The texts stay in a saved table, whatever their number.
     """
     columns = present(df, columns)
     fills = fit_median_fill(df, columns, exact=True).values
     filled = MedianFill(fills).apply(df)
-    parts = [
-        filled.select(F.lit(c).alias("c"), category_text(F.col(c)).alias("t")).where(F.col("t").isNotNull()).distinct()
-        for c in columns
-    ]
-    labels: dict[str, list[str]] = {c: [] for c in columns}
-    if parts:
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        n = union.count()
-        if n > max_labels:
-            raise ValueError(f"{n} distinct category texts exceed max_labels={max_labels}")
-        for r in union.collect():
-            labels[r["c"]].append(r["t"])
-    # Byte order of UTF-8 text equals code point order.
-    return LabelEncoding(fills, {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in labels.items()})
+    pairs = [F.struct(F.lit(c).alias("column"), category_text(F.col(c)).alias("text")) for c in columns]
+    none = df.sparkSession.createDataFrame([], "column string, text string, code int")
+    if not pairs:
+        return LabelEncoding({}, {}, none)
+    texts = filled.select(F.inline(F.array(*pairs))).where("text IS NOT NULL").distinct()
+    numbered = consecutive_index(texts, [F.col("text")], "position", partition_by=["column"])
+    codes = saved(numbered.select("column", "text", (F.col("position") - 1).cast("int").alias("code")), "category-codes")
+    sizes = {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
+    return LabelEncoding(fills, {c: sizes.get(c, 0) for c in columns}, codes)
 
 
 def distinct_count_report(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -10,11 +10,13 @@ grows with the number of cells and has no fixed bound.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from satscope.functions.parsing import measure_or_zero, with_month_day
-from satscope.operators.cleaning import date_parts, drop_constant_columns, fit_date_fill, parse_measures
+from satscope.operators.cleaning import DateFill, date_parts, drop_constant_columns, fit_date_fills, parse_measures
 from satscope.sources.schemas import (
     CATEGORY_COLUMNS,
     CELL,
@@ -33,23 +35,36 @@ SNAPSHOT_JOIN_COLUMNS = (
 )
 
 
-def join_snapshots(survey: DataFrame, snapshots: DataFrame, prune: bool = False) -> DataFrame:
+#: Date text of the joined survey and snapshot rows, and its format.
+SNAPSHOT_DATES = {"CONTACT_DATE": "day_month", "SNAP_DATE": "day_month_year"}
+
+
+def _snapshot_rows(survey: DataFrame, snapshots: DataFrame) -> DataFrame:
+    return survey.select(KEY, LABEL, "CONTACT_DATE").join(snapshots, KEY, "left")
+
+
+def fit_snapshot_dates(survey: DataFrame, snapshots: DataFrame) -> list[DateFill]:
+    """Fills for missing contact and snapshot dates, fitted in one pass over the joined rows."""
+    return fit_date_fills(_snapshot_rows(survey, snapshots), SNAPSHOT_DATES)
+
+
+def join_snapshots(
+    survey: DataFrame, snapshots: DataFrame, prune: bool = False, protect: Sequence[str] = (), dates: list[DateFill] | None = None
+) -> DataFrame:
     """Survey rows left-joined to every snapshot of the same subscriber.
 
     Measures are parsed with null as 0.  Missing or unparseable contact and
     snapshot dates take the most frequent valid text over the joined rows
     (smallest text on ties) and are then split into month and day.  The
-    label and categories are never filled.  With ``prune``, columns with
-    fewer than two distinct values are dropped.
+    label and categories are never filled.  With ``dates``, fills learned from
+    earlier rows are used.  With ``prune``, columns with fewer than two distinct
+    values are dropped, except those in ``protect``.
     """
-    rows = survey.select(KEY, LABEL, "CONTACT_DATE").join(snapshots, KEY, "left")
-    rows = parse_measures(rows, SNAPSHOT_MEASURES, fill=0.0)
-    contact_fill = fit_date_fill(rows, "CONTACT_DATE", "day_month")
-    snap_fill = fit_date_fill(rows, "SNAP_DATE", "day_month_year")
-    rows = date_parts(rows, "CONTACT_DATE", "day_month", fill=contact_fill)
-    rows = date_parts(rows, "SNAP_DATE", "day_month_year", fill=snap_fill)
+    rows = parse_measures(_snapshot_rows(survey, snapshots), SNAPSHOT_MEASURES, fill=0.0)
+    for fill in dates if dates is not None else fit_snapshot_dates(survey, snapshots):
+        rows = date_parts(rows, fill.column, fill.kind, fill=fill)
     rows = rows.select(*SNAPSHOT_JOIN_COLUMNS)
-    return drop_constant_columns(rows) if prune else rows
+    return drop_constant_columns(rows, protect) if prune else rows
 
 
 def usage_rows(consumption: DataFrame) -> DataFrame:

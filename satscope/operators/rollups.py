@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from satscope.functions.columns import first_max_position, safe_ratio, zero_if_null
 from satscope.functions.parsing import measure_or_zero
-from satscope.operators.cleaning import DateFill, MedianFill, fit_date_fill, fit_median_fill
-from satscope.session import cut_lineage
+from satscope.operators.cleaning import DateFill, MedianFill, fit_date_fill, fit_median_fill, present
+from satscope.session import saved
 from satscope.sources.schemas import (
     CATEGORY_COLUMNS,
     CELL,
@@ -68,6 +68,10 @@ SUM_COLUMNS = (
 ROLLUP_COLUMNS = [KEY, MONTH] + MEAN_COLUMNS + SUM_COLUMNS
 
 
+#: Snapshot columns that :func:`with_row_features` and the joins need, even where they are constant.
+ROW_FEATURE_INPUTS = [KEY, LABEL, MONTH, "INTERNET_TYPE_ID", "ITC", "VAS", "RENT_CHANNEL", "ROAM"]
+
+
 def with_row_features(rows: DataFrame) -> DataFrame:
     """Per-row features: bad-internet flag, data speed and total costs.
 
@@ -105,18 +109,19 @@ def subscriber_month_rollup(
     Remaining numeric nulls take exact column medians first; then categories,
     label and contact day are averaged (nulls ignored) and every other column
     is summed with nulls as 0.  Sums run over the fanned-out rows, so a
-    snapshot's revenue counts once per cell.  ``overrides`` maps a column to
-    ``'mean'`` or ``'sum'`` to change its aggregate.
+    snapshot's revenue counts once per cell.  Columns that ``rows`` lacks are
+    left out.  ``overrides`` maps a column to ``'mean'`` or ``'sum'`` to change
+    its aggregate.
     """
     if fill is None:
         # The exact-median fit scans the rows several times: save them once
         # so that neither the fit passes nor the roll-up recompute the joins.
-        rows = cut_lineage(rows)
+        rows = saved(rows, "subscriber-cell-months")
         fill = fit_rollup_fill(rows)
     featured = with_row_features(fill.apply(rows))
     overrides = overrides or {}
     aggs = []
-    for c in MEAN_COLUMNS + SUM_COLUMNS + list(extra_sums):
+    for c in present(featured, MEAN_COLUMNS + SUM_COLUMNS + list(extra_sums)):
         how = overrides.get(c, "mean" if c in MEAN_COLUMNS else "sum")
         if how == "mean":
             aggs.append(F.avg(F.col(c).cast("double")).alias(c))

@@ -1,14 +1,13 @@
 """Distributed statistics shared by the cleaning, sampling and evaluation steps.
 
 None of these pulls a column, a group or a table through the driver.  What
-reaches the driver is a fitted parameter (a median, a most frequent value) or
-a table whose size is bounded by a setting (candidate values near a median,
-one row per shuffle partition).
+reaches the driver is a fitted parameter: a median or a most frequent value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,19 +35,6 @@ def most_frequent_value(df: DataFrame, column: str, where: Column | None = None)
     return top[0][column] if top else None
 
 
-def _kth_values(pairs: list[tuple[float, int]], ranks: Sequence[int]) -> list[float]:
-    """Values at the given 1-based ranks of a sorted (value, count) list."""
-    out = []
-    for k in ranks:
-        seen = 0
-        for value, n in pairs:
-            seen += n
-            if seen >= k:
-                out.append(value)
-                break
-    return out
-
-
 def exact_medians(
     df: DataFrame,
     columns: Sequence[str],
@@ -61,8 +47,8 @@ def exact_medians(
     ``median`` aggregate keeps every distinct value of a column in the single
     task of the final merge; this instead narrows a bracket around the middle
     rank with ``percentile_approx`` until at most ``max_candidates`` distinct
-    values remain in it, then reads only those (with their counts).  Each
-    round is one scan of the data for all columns together; the bracket
+    values remain in it.  Running totals of their counts then tell which of
+    them have the middle ranks, and only those reach the driver.  Each round is one scan of the data for all columns together; the bracket
     shrinks by about ``accuracy`` per round, so a few rounds reach any size.
     """
     columns = list(columns)
@@ -114,21 +100,17 @@ def exact_medians(
         if collect_now:
             parts = [
                 df.where(inside(c))
-                .groupBy(F.col(c).alias("v"))
+                .groupBy(F.col(c).cast("double").alias("v"))
                 .agg(F.count(F.lit(1)).alias("n"))
-                .select(F.lit(c).alias("c"), "v", "n")
-                for c, *_ in collect_now
+                .select(F.lit(c).alias("c"), "v", "n", F.lit(k1 - b).alias("k1"), F.lit(k2 - b).alias("k2"))
+                for c, b, k1, k2 in collect_now
             ]
-            union = parts[0]
-            for p in parts[1:]:
-                union = union.unionByName(p)
-            got: dict[str, list[tuple[float, int]]] = {c: [] for c, *_ in collect_now}
-            for r in union.collect():
-                got[r["c"]].append((r["v"], r["n"]))
-            for c, b, k1, k2 in collect_now:
-                pairs = sorted(got[c])
-                v1, v2 = _kth_values(pairs, [k1 - b, k2 - b])
-                result[c] = v1 if k1 == k2 else 0.5 * v1 + 0.5 * v2
+            seen = F.sum("n").over(Window.partitionBy("c").orderBy("v"))
+            middle = reduce(DataFrame.unionByName, parts).withColumn("seen", seen).groupBy("c").agg(
+                *[F.min(F.when(F.col("seen") >= F.col(k), F.col("v"))).alias(k) for k in ("k1", "k2")]
+            )
+            for r in middle.collect():
+                result[r["c"]] = r["k1"] if r["k1"] == r["k2"] else 0.5 * r["k1"] + 0.5 * r["k2"]
         if narrow:
             exprs = []
             for i, (c, n, b, m, widened) in enumerate(narrow):

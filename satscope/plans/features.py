@@ -1,8 +1,8 @@
 """The feature build: from raw tables to aligned train and test feature tables.
 
 ``split_rows`` gives one row per surveyed subscriber, snapshot month and cell
-used; ``feature_table`` rolls those up to one row per subscriber and month and
-adds each subscriber's profile; ``aligned_train_test`` encodes categories on
+used; ``subscriber_features`` rolls those up to one row per subscriber and month
+and adds each subscriber's profile; ``aligned_train_test`` encodes categories on
 both splits together and keeps the columns complete in both.
 """
 
@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from satscope.operators.cleaning import (
+    DateFill,
     LabelEncoding,
+    MedianFill,
     complete_columns,
     fit_label_encoding,
+    present,
 )
 from satscope.operators.joins import (
     join_cell_kpi,
@@ -30,12 +32,13 @@ from satscope.operators.joins import (
 )
 from satscope.operators.kpi import cell_kpi_monthly
 from satscope.operators.rollups import (
+    ROW_FEATURE_INPUTS,
     fit_session_time_fill,
     session_daily_rollup,
     subscriber_month_rollup,
     with_numeric_profile,
 )
-from satscope.session import cut_lineage
+from satscope.session import saved
 from satscope.sources.schemas import CATEGORY_COLUMNS, KEY, LABEL, MONTH, PROFILED_MEASURES
 from satscope.sources.tables import StudyTables
 
@@ -56,15 +59,19 @@ def session_days(tables: StudyTables) -> SessionDays:
     return SessionDays(voice, data)
 
 
-def split_rows(tables: StudyTables, split: str, kpi_monthly: DataFrame, sessions: SessionDays | None = None) -> DataFrame:
+def split_rows(
+    tables: StudyTables, split: str, kpi_monthly: DataFrame, sessions: SessionDays | None = None, prune: bool = False,
+    dates: list[DateFill] | None = None,
+) -> DataFrame:
     """Subscriber x snapshot month x cell rows of one split, before the roll-up.
 
     Train joins usage and cell KPIs with inner joins, test with left joins.
     With ``sessions``, rows are expanded to active voice days and matched to
-    the day's data volume.
+    the day's data volume.  With ``prune``, constant snapshot columns go, except
+    keys, the label and what later formulas need.
     """
     how = split_join_type(split)
-    rows = join_snapshots(tables.survey(split), tables.snapshots, prune=False)
+    rows = join_snapshots(tables.survey(split), tables.snapshots, prune, ROW_FEATURE_INPUTS, dates)
     rows = join_consumption(rows, tables.consumption, how)
     rows = join_cell_kpi(rows, kpi_monthly, how)
     if sessions is not None:
@@ -72,22 +79,20 @@ def split_rows(tables: StudyTables, split: str, kpi_monthly: DataFrame, sessions
     return rows
 
 
+def subscriber_features(rows: DataFrame, fill: MedianFill | None = None, with_sessions: bool = False) -> DataFrame:
+    """One row per subscriber and month: the roll-up of :func:`split_rows` plus the subscriber's profile."""
+    extra = ["START_TIME_day"] + SESSION_MEASURES if with_sessions else []
+    rollup = subscriber_month_rollup(rows, fill, extra_sums=extra)
+    profiled = present(rollup, PROFILED_MEASURES + (SESSION_MEASURES if with_sessions else []))
+    return with_numeric_profile(rollup, KEY, profiled)
+
+
 def feature_table(
-    tables: StudyTables, split: str, kpi_monthly: DataFrame, sessions: SessionDays | None = None
+    tables: StudyTables, split: str, kpi_monthly: DataFrame, sessions: SessionDays | None = None, prune: bool = False
 ) -> DataFrame:
-    """One row per subscriber and month: the roll-up plus the subscriber's profile.
-
-    The per-cell rows are persisted while the median fill is fitted on them,
-    and the finished table is checkpointed, so later fits and the final read
-    do not recompute the joins.
-    """
-    rows = split_rows(tables, split, kpi_monthly, sessions).persist(StorageLevel.MEMORY_AND_DISK)
-    extra = ["START_TIME_day"] + SESSION_MEASURES if sessions is not None else []
-    rollup = subscriber_month_rollup(rows, extra_sums=extra)
-    profiled = PROFILED_MEASURES + (SESSION_MEASURES if sessions is not None else [])
-    table = cut_lineage(with_numeric_profile(rollup, KEY, profiled))
-    rows.unpersist()
-    return table
+    """The saved feature table of one split, so later fits and the final read do not recompute the joins."""
+    rows = split_rows(tables, split, kpi_monthly, sessions, prune)
+    return saved(subscriber_features(rows, with_sessions=sessions is not None), f"features-{split}")
 
 
 @dataclass
@@ -121,17 +126,17 @@ def aligned_train_test(
 ) -> AlignedFeatures:
     """Feature tables of both splits with one schema.
 
-    Categories are median-filled and encoded on train and test together;
-    then every column with a null in either split is dropped, except the
-    label.  The month key is a feature; the subscriber key is not.
+    Snapshot columns that are constant in either split are left out, except
+    keys and formula inputs.  Categories are median-filled and encoded on train
+    and test together; then every column with a null in either split is dropped,
+    except the label.  The month key is a feature; the subscriber key is not.
     """
     kpi_monthly = kpi_monthly if kpi_monthly is not None else cell_kpi_monthly(tables.daily_kpi)
-    train = feature_table(tables, "train", kpi_monthly, sessions)
-    test = feature_table(tables, "test", kpi_monthly, sessions)
+    train = feature_table(tables, "train", kpi_monthly, sessions, prune=True)
+    test = feature_table(tables, "test", kpi_monthly, sessions, prune=True)
     both = union_align(train, test)
     encoding = fit_label_encoding(both, CATEGORY_COLUMNS)
     encoded = encoding.apply(both)
     keep = complete_columns(encoded, label=LABEL)
     table = encoded.select(*keep)
-    categorical = [c for c in CATEGORY_COLUMNS if c in keep]
-    return AlignedFeatures(table, encoding, categorical)
+    return AlignedFeatures(table, encoding, present(table, CATEGORY_COLUMNS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from satscope.operators import cleaning
 from satscope.operators.stats import exact_medians, most_frequent_value
@@ -82,16 +83,25 @@ def test_most_frequent_value_smallest_on_ties(spark):
     assert most_frequent_value(df, "v") == 1
 
 
-def test_label_encoding_sorted_text_positions(spark):
+def test_label_encoding_sorted_text_positions(spark, tmp_path):
     # Text order is "10.0" < "2.0" < "3.0"; the null takes the median of 10, 2, 3, 3, which is 3.
     df = spark.createDataFrame([(1, 10), (2, 2), (3, 3), (4, None), (5, 3)], "id int, c int")
     enc = cleaning.fit_label_encoding(df, ["c"])
-    assert enc.labels["c"] == ["10.0", "2.0", "3.0"]
+    assert {r["text"]: r["code"] for r in enc.codes.collect()} == {"10.0": 0, "2.0": 1, "3.0": 2}
     out = enc.apply(df)
     assert [r["c"] for r in out.orderBy("id").collect()] == [0, 1, 2, 2, 2]
     unseen = spark.createDataFrame([(6, 7)], "id int, c int")
     assert enc.apply(unseen).first()["c"] == 3
-    assert cleaning.LabelEncoding.from_json(enc.to_json()) == enc
+    enc.save(f"{tmp_path}/codes")
+    again = cleaning.LabelEncoding.load(spark, f"{tmp_path}/codes")
+    assert [r["c"] for r in again.apply(df).orderBy("id").collect()] == [0, 1, 2, 2, 2]
+
+
+def test_label_encoding_of_very_many_texts(spark):
+    df = spark.range(200_000).select("id", F.when(F.col("id") > 0, F.col("id") * 0.5).alias("c"))
+    out = cleaning.fit_label_encoding(df, ["c"]).apply(df)
+    # The null takes the median of 0.5 to 99999.5, which is a value of its own row.
+    assert out.agg(F.count("c"), F.count_distinct("c"), F.max("c"), F.min("c")).first()[:] == (200_000, 199_999, 199_998, 0)
 
 
 def test_drop_constant_columns_counts_null_as_value(spark):
