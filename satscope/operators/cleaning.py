@@ -21,8 +21,8 @@ from satscope.operators.stats import approx_medians, consecutive_index, exact_me
 from satscope.session import saved
 from satscope.sources.checkpoint import load_table, save_table, table_metadata
 
-#: Codes of one column that are sent to every task.
-BROADCAST_CODES = 100_000
+#: Up to so many codes of a column are listed in the plan.
+LISTED_CODES = 1000
 
 
 def present(df: DataFrame, columns: Iterable[str]) -> list[str]:
@@ -231,19 +231,27 @@ class LabelEncoding:
         """Replace each fitted column by the 0-based position of its text.
 
         Text not seen while fitting gets ``unseen`` (default: the number of
-        fitted codes).  Each column's codes are joined; those of up to
-        ``BROADCAST_CODES`` texts go to every task, so the rows stay in place.
+        fitted codes).  Columns with up to ``LISTED_CODES`` texts are looked up
+        in a list; for others the codes are joined.
         """
-        names = df.columns
+        small = [c for c in present(df, self.sizes) if self.sizes[c] <= LISTED_CODES]
+        texts: dict[str, list[str]] = {c: [] for c in small}
+        for r in self.codes.where(F.col("column").isin(small)).orderBy("code").collect():
+            texts[r["column"]].append(r["text"])
+
+        def category(c: str) -> Column:
+            return category_text(F.coalesce(F.col(c).cast("double"), F.lit(self.fills.get(c)).cast("double")))
+
+        def code(found: Column, text: Column, c: str) -> Column:
+            return F.when(text.isNotNull(), F.coalesce(found, F.lit(self.sizes[c] if unseen is None else unseen))).cast("int")
+
+        listed = lambda c: F.nullif(F.array_position(F.array(*map(F.lit, texts[c])).cast("array<string>"), category(c)), F.lit(0)) - 1
+        names, df = df.columns, df.withColumns({c: code(listed(c), category(c), c) for c in small})
         for c in present(df, self.sizes):
-            own = self.codes.where(F.col("column") == c).select(F.col("text").alias("_text"), F.col("code").alias("_code"))
-            filled = F.coalesce(F.col(c).cast("double"), F.lit(self.fills.get(c)).cast("double"))
-            small = self.sizes[c] <= BROADCAST_CODES
-            missing = F.lit(self.sizes[c] if unseen is None else unseen)
-            code = F.when(F.col("_category").isNotNull(), F.coalesce("_code", missing)).cast("int")
-            joined = df.withColumn("_category", category_text(filled)).join(
-                F.broadcast(own) if small else own, F.col("_category") == F.col("_text"), "left")
-            df = joined.withColumn(c, code).select(*names)
+            if c not in small:
+                own = self.codes.where(F.col("column") == c).select(F.col("text").alias("_text"), F.col("code").alias("_code"))
+                joined = df.withColumn("_category", category(c)).join(own, F.col("_category") == F.col("_text"), "left")
+                df = joined.withColumn(c, code(F.col("_code"), F.col("_category"), c)).select(*names)
         return df
 
     def save(self, path: str) -> None:
