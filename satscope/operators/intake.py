@@ -38,6 +38,35 @@ def readable_date(kind: str) -> Readable:
     return test
 
 
+def date_fields(value: Column, kind: str) -> dict[str, Column]:
+    """year, month, day and time (``HH:mm:ss``) of a readable date; null where it has none or can't be read."""
+    numbers = F.when(readable_date(kind)(value), F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0)))
+    part = lambda i: F.get(numbers, F.lit(i)).cast("int")
+    none = F.lit(None)
+    clock = F.concat_ws(":", *[F.lpad(F.get(numbers, F.lit(i)), 2, "0") for i in (2, 3, 4)])
+    return {
+        "year": (2000 + part(2) if kind == "day_month_year" else none).cast("int"), "month": part(1), "day": part(0),
+        "time": (F.when(numbers.isNotNull(), clock) if kind == "day_month_time" else none).cast("string"),
+    }
+
+
+def repeated_records(df: DataFrame, keys: list[str], date: str, kind: str) -> DataFrame:
+    """Records that at least two rows hold: ``keys``, the date's fields, n_rows and n_versions.
+
+    A record is what its keys and its date, compared by meaning, identify.
+    Versions are the distinct contents of all other columns, null being equal
+    to null.  Equal rows are counted first, so a record with very many copies is
+    no more work than another.  Rows with a null key or no readable date are
+    left out.
+    """
+    fields = date_fields(F.col(date), kind)
+    others = [F.col(c).alias(f"content_{i}") for i, c in enumerate(df.columns) if c not in (*keys, date)]
+    rows = df.select(*keys, *[c.alias(name) for name, c in fields.items()], *others).dropna(subset=[*keys, "month"])
+    record = [*keys, *fields]
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    return versions.groupBy(*record).agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")).where("n_rows > 1")
+
+
 def one_of(*values: int) -> Readable:
     return lambda value: value.try_cast("int").isin(*values)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from satscope.operators.evaluation import (
+    calibrate,
     ensemble_scores,
     mean_auc,
     mean_score_per_key,
@@ -56,6 +57,20 @@ def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_score_per_key(test_month_ensemble(spark, data_dir), KEY, "score", "predicted_CSI")
 
 
+def subscriber_scores(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    """(SK_ID, score) of each subscriber in a split of the fold scores, to nine decimals."""
+    scores = read_table(spark, data_dir, "fold_scores").where(F.col("split") == split)
+    means = mean_score_per_key(ensemble_scores(scores, [KEY, MONTH]), KEY, "score", "score")
+    return means.select(KEY, F.round("score", 9).alias("score"))
+
+
+def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores as probabilities that match how often holdout subscribers with such scores were dissatisfied."""
+    survey = read_table(spark, data_dir, "subs_csi_train").where(F.col(LABEL).isin(0, 1)).select(KEY, F.col(LABEL).alias("label"))
+    labelled = subscriber_scores(spark, data_dir, "holdout").join(survey, KEY)
+    return calibrate(subscriber_scores(spark, data_dir, "test"), labelled)
+
+
 def export_predictions(predictions: DataFrame, path: str) -> DataFrame:
     """Write headed CSV predictions in ascending key order and read them back.
 

@@ -38,6 +38,8 @@ CASES = [
     (study_jobs.voice_data_day_rows, study_jobs.VOICE_DATA_DAY_ROWS_SQL),
     (study_jobs.survey_union, study_jobs.SURVEY_UNION_SQL),
     (intake_jobs.unreadable_values, intake_jobs.UNREADABLE_VALUES_SQL),
+    (intake_jobs.repeated_raw_records, intake_jobs.REPEATED_RECORDS_SQL),
+    (intake_jobs.usage_reconciliation, intake_jobs.USAGE_RECONCILIATION_SQL),
     (insight_jobs.train_test_drift, insight_jobs.TRAIN_TEST_DRIFT_SQL),
     (insight_jobs.pre_contact_experience, insight_jobs.PRE_CONTACT_EXPERIENCE_SQL),
     (insight_jobs.cell_dissatisfaction, insight_jobs.CELL_DISSATISFACTION_SQL),
