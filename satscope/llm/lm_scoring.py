@@ -6,9 +6,9 @@ others share one of its tokens, and a word's probability among them is its
 smoothed share of the corpus counts.  So every word of a text has a
 probability, and a text's score is the log10 probability of all of it.
 
-The network reads every training document in each of ``ROUNDS`` rounds.  A
-round is shared out to tasks, one for about ``TASK_WORDS`` words, whose weights
-are averaged at its end.
+The network reads every training document once.  The documents are dealt into
+``ROUNDS`` rounds; a round is shared out to tasks, one for about ``TASK_WORDS``
+words, whose weights are averaged at its end and are where the next begins.
 
 Counts of up to ``COMMON`` frequent words go to every task; the counts of other
 words are joined.  A document is held out when the CRC-32 of its id as text
@@ -33,9 +33,10 @@ from satscope.llm import recurrent
 from satscope.llm.text import split_words
 from satscope.session import saved
 
-TASK_WORDS = 2_000_000
-#: TASKS is the least number of tasks.
-TASKS, ROUNDS = 8, 3
+TASK_WORDS = 1_000_000
+ROUNDS = 4
+#: Sets of weights that one task adds up.
+ADDED = 32
 COMMON = 500_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: The network's tokens for a text's end and for words outside its vocabulary.
@@ -74,54 +75,56 @@ def _texts(tokens: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [np.append(tokens[a:b], END) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
 
 
-def _average(learned: DataFrame) -> recurrent.Weights | None:
-    """The mean of all tasks' weights, added up in part before they are gathered."""
+def _average(learned: DataFrame, tasks: int) -> recurrent.Weights | None:
+    """The mean of all tasks' weights, which are added up ``ADDED`` at a time, as often as it takes."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = {}, 0
         for batch in batches:
             for value in batch.column(0):
-                total = {k: total.get(k, 0) + w.astype(np.float64) for k, w in pickle.loads(value.as_py()).items()}
-                n += 1
+                weights, of = pickle.loads(value.as_py())
+                total = {k: total.get(k, 0) + w.astype(np.float64) for k, w in weights.items()}
+                n += of
         if n:
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((total, n))], pa.binary())], ["part"])
-
-    parts = [pickle.loads(row["part"]) for row in learned.mapInArrow(add, "part binary").collect()]
-    n = sum(n for _, n in parts)
-    return {k: (sum(total[k] for total, _ in parts) / n).astype(np.float32) for k in parts[0][0]} if parts else None
-
-
-def fit_network(texts: DataFrame, words: Words, counts: np.ndarray) -> recurrent.Weights:
-    """Train on all rows of a (words) table: every round, tasks start alike and their weights are averaged."""
-    spark = texts.sparkSession
-    known = spark.sparkContext.broadcast(words)
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(0)
-            tokens = known.value.find(column.values.to_numpy())[1].astype(np.int16)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(column.offsets, pa.array(tokens))], ["tokens"])
-
-    weights = recurrent.new_weights(counts)
-    tokens = saved(texts.mapInArrow(number, "tokens array<short>"), "training-texts")
-    tasks = max(TASKS, math.ceil(counts.sum() / TASK_WORDS))
-    for _ in range(ROUNDS):
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((total, n))], pa.binary())], ["weights"])
+
+    while tasks > 1:
+        tasks = math.ceil(tasks / ADDED)
+        learned = saved(learned.repartition(tasks).mapInArrow(add, "weights binary"), "task-weights")
+    last = learned.first()
+    if last is None:
+        return None
+    total, n = pickle.loads(last["weights"])
+    return {k: (w / n).astype(np.float32) for k, w in total.items()}
+
+
+def fit_network(texts: DataFrame, counts: np.ndarray) -> recurrent.Weights:
+    """Train on all rows of a (tokens) table; ``counts`` are the tokens' frequencies in it."""
+    spark, weights = texts.sparkSession, recurrent.new_weights(counts)
+    tasks = math.ceil(counts.sum() / TASK_WORDS / ROUNDS)
+    dealt = texts.select("tokens", F.pmod(F.xxhash64("tokens", F.size("tokens")), F.lit(ROUNDS)).alias("round"))
+    for i in range(ROUNDS):
         start = spark.sparkContext.broadcast(weights)
 
         def learn(batches: Iterator[pa.RecordBatch], start: Broadcast = start) -> Iterator[pa.RecordBatch]:
             first = next(batches, None)
             if first is not None:
                 texts = (_texts(b.column(0).values.to_numpy(), b.column(0).offsets.to_numpy()) for b in chain([first], batches))
-                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(recurrent.train(start.value, texts))], pa.binary())], ["weights"])
+                learned = pickle.dumps((recurrent.train(start.value, texts), 1))
+                yield pa.RecordBatch.from_arrays([pa.array([learned], pa.binary())], ["weights"])
 
-        weights = _average(saved(tokens.repartition(tasks).mapInArrow(learn, "weights binary"), "task-weights")) or weights
+        own = dealt.where(F.col("round") == i).select("tokens").repartition(max(tasks, 1))
+        weights = _average(saved(own.mapInArrow(learn, "weights binary"), "task-weights"), max(tasks, 2)) or weights
     return weights
 
 
 def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every row."""
-    spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).alias("doc_id"), held_out(F.col(doc_id)).alias("held_out"), _word_hashes(F.col(text)).alias("words"))
+    spark, kind = docs.sparkSession, docs.schema[doc_id].dataType.simpleString()
+    rows = saved(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), held_out(F.col(doc_id)).alias("held_out"),
+        _word_hashes(F.col(text)).alias("words"),
+    ), "word-hashes")
     learned = rows.where("NOT held_out")
     counts = saved(learned.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("c")), "word-counts")
     n_docs = learned.count()
@@ -139,45 +142,48 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     by_token[END], by_token[OTHER] = n_docs, n_words - words.counts[in_network].sum()
     # What a word outside the network's vocabulary is a share of; 1 is for words never seen.
     others = float(by_token[OTHER] + n_distinct - in_network.sum() + 1)
+    known = spark.sparkContext.broadcast(words)
 
-    weights = fit_network(learned.select("words"), words, by_token)
-    shared = spark.sparkContext.broadcast((words, weights))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, p = shared.value
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(3)
             own, offsets = column.values.to_numpy(), column.offsets.to_numpy()
-            c, tokens = known.find(own)
+            c, tokens = known.value.find(own)
             per_text = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[offsets])
-            rare = c == 0
+            rare, logs = c == 0, np.log10(c + 1.0)
             ends = np.concatenate([[0], np.cumsum(rare)])[offsets].astype(np.int32)
-            logs = np.log10(c + 1.0)
-            fixed = per_text(np.where(tokens == OTHER, logs - np.log10(others), 0.0))
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), batch.column(1), batch.column(2), pa.array(np.diff(offsets).astype(np.int64) + 1),
-                pa.array(per_text(c > 0).astype(np.int64)), pa.array(per_text(logs)),
-                pa.array(recurrent.score(p, _texts(tokens, offsets)) / np.log(10) + fixed),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(own[rare])),
-            ], ["row", "doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"])
-
-    kind = docs.schema[doc_id].dataType.simpleString()
-    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "words")
-    scored = saved(numbered.mapInArrow(
-        score, f"row long, doc_id {kind}, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>"
-    ), "network-scores")
+                batch.column(0), batch.column(1), batch.column(2), pa.array(per_text(c > 0).astype(np.int64)), pa.array(per_text(logs)),
+                pa.array(per_text(np.where(tokens == OTHER, logs - np.log10(others), 0.0))),
+                pa.ListArray.from_arrays(column.offsets, pa.array(tokens.astype(np.int16))), pa.ListArray.from_arrays(pa.array(ends), pa.array(own[rare])),
+            ], ["row", "doc_id", "held_out", "known", "logs", "fixed", "tokens", "rare"])
+
+    numbered = saved(rows.mapInArrow(
+        number, f"row long, doc_id {kind}, held_out boolean, known long, logs double, fixed double, tokens array<short>, rare array<long>"
+    ), "numbered-texts")
+    weights = spark.sparkContext.broadcast(fit_network(numbered.where("NOT held_out").select("tokens"), by_token))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column(0)
+            found = recurrent.score(weights.value, _texts(column.values.to_numpy(), column.offsets.to_numpy())) / np.log(10)
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found)], [*batch.schema.names[1:], "found"])
+
+    kept = ["row", "doc_id", "held_out", "known", "logs", "fixed", "n_tokens"]
+    scored = numbered.withColumn("n_tokens", F.size("tokens").cast("long") + 1).select("tokens", *kept).mapInArrow(
+        score, f"row long, doc_id {kind}, held_out boolean, known long, logs double, fixed double, n_tokens long, found double")
     rare = (
-        scored.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("c") < 2**least), "word")
+        numbered.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("c") < 2**least), "word")
         .groupBy(F.col("row").alias("of")).agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("c") + 1)).alias("rare_logs"))
     )
     logs = F.coalesce("rare_logs", F.lit(0.0))
     total = n_words + n_docs + (n_distinct + (n_docs > 0)) + 1
-    return scored.drop("rare").join(rare, F.col("row") == F.col("of"), "left").select(
+    return scored.join(rare, F.col("row") == F.col("of"), "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + int(n_docs > 0)).cast("long").alias("n_known"),
         F.lit(n_words + n_docs).cast("long").alias("train_tokens"),
         (F.col("logs") + logs + float(np.log10(n_docs + 1)) - F.col("n_tokens") * float(np.log10(total))).alias("base_score"),
-        (F.col("score") + logs).alias("score"),
+        (F.col("found") + F.col("fixed") + logs).alias("score"),
     )
 
 

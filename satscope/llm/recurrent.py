@@ -1,13 +1,14 @@
 """A small gated recurrent language model in NumPy.
 
 The next token is predicted in two steps, first its class and then the token
-within the class, so no step needs a softmax over the whole vocabulary.  Texts
-run side by side, one row each; a text's state starts at zero and is carried
-from window to window to its end.
+within the class, so no step needs a softmax over the whole vocabulary.  Many
+texts run side by side, and where one ends the next begins; a text's state starts
+at zero and is carried from window to window to its end.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ CLASSES, PER_CLASS = 32, 32
 VOCABULARY = CLASSES * PER_CLASS
 HIDDEN = 24
 WINDOW = 16
+STEPS = 100
 RATE = 0.01
 FLUSH = 65_536
 
@@ -92,99 +94,126 @@ def _outputs(p: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights
     return found, back
 
 
-def _rows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts by falling length: their order, lengths, and where each starts in the joined tokens."""
-    lengths = np.array([len(t) for t in texts], dtype=np.int64)
-    order = np.argsort(-lengths, kind="stable")
-    return order, lengths[order], (np.cumsum(lengths) - lengths)[order]
+class Lanes:
+    """Texts one after the other, in mixed order, in ``width`` lanes of about the same length, longest lanes first.
 
+    Of step t, the first ``active[t]`` lanes have a token, ``tokens[t]``, the
+    token ``before[t]`` it (``VOCABULARY`` at a text's start), and the number of
+    its text, ``text[t]``.
+    """
 
-def score(p: Weights, texts: list[np.ndarray]) -> np.ndarray:
+    def __init__(self, texts: list[np.ndarray], width: int):
+        lanes = [(0, i, []) for i in range(min(width, len(texts)))]
+        for i in sorted((i for i, t in enumerate(texts) if len(t)), key=lambda i: -len(texts[i])):
+            length, lane, own = lanes[0]
+            own.append(i)
+            heapq.heapreplace(lanes, (length + len(texts[i]), lane, own))
+        lanes = sorted((lane for lane in lanes if lane[0]), key=lambda lane: -lane[0])
+        lengths = np.array([length for length, *_ in lanes], dtype=np.int64)
+        shape = (len(lanes), int(lengths.max(initial=0)))
+        tokens, before, text = np.zeros(shape, np.int16), np.zeros(shape, np.int16), np.zeros(shape, np.int32)
+        shuffle = np.random.default_rng(2).permutation
+        for k, (length, _, own) in enumerate(lanes):
+            own = shuffle(own)
+            tokens[k, :length] = np.concatenate([texts[i] for i in own])
+            before[k, 1:] = tokens[k, :-1]
+            sizes = [len(texts[i]) for i in own]
+            before[k, np.cumsum([0, *sizes[:-1]])] = VOCABULARY
+            text[k, :length] = np.repeat(own, sizes)
+        self.tokens, self.before, self.text = (np.ascontiguousarray(x.T) for x in (tokens, before, text))
+        self.active = np.searchsorted(-lengths, -np.arange(shape[1]), side="left")
+
+    def joined(self, of: np.ndarray, start: int, end: int) -> np.ndarray:
+        """The values of all active lanes in the steps from ``start`` to ``end``."""
+        return np.concatenate([of[t, : self.active[t]] for t in range(start, end)])
+
+    def read(self, p: Weights, inputs: np.ndarray, h: np.ndarray, t: int) -> tuple[np.ndarray, ...]:
+        """:func:`_step` at t; a text starts from a state of zero."""
+        seen = self.before[t, : self.active[t]]
+        return _step(p, inputs[seen], h[: len(seen)] * (seen != VOCABULARY)[:, None])
+
+
+def score(p: Weights, texts: list[np.ndarray], width: int = 512) -> np.ndarray:
     """Natural-log probability of each whole text, its end included as its last token."""
-    if not texts:
-        return np.zeros(0)
-    order, lengths, starts = _rows(texts)
-    tokens = np.concatenate(texts).astype(np.int64)
-    total = np.zeros(len(texts))
-    h = np.zeros((len(texts), HIDDEN), np.float32)
-    before = np.full(len(texts), VOCABULARY)
-    inputs = _inputs(p)
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
-    held = 0
-    for t in range(int(lengths[0])):
-        n = int(np.searchsorted(-lengths, -t, side="left"))  # texts longer than t
-        h = _step(p, inputs[before[:n]], h[:n])[0]
-        before = tokens[starts[:n] + t]
-        waiting.append((h, before))
-        held += n
-        if held > FLUSH or t == lengths[0] - 1:
-            found, _ = _outputs(p, np.concatenate([s for s, _ in waiting]), np.concatenate([y for _, y in waiting]))
-            total += np.bincount(np.concatenate([np.arange(len(y)) for _, y in waiting]), found, minlength=len(texts))
-            waiting, held = [], 0
-    out = np.empty(len(texts))
-    out[order] = total
-    return out
-
-
-def train(p: Weights, batches: Iterable[list[np.ndarray]], rows: int = 64, rate: float = RATE) -> Weights:
+    total, lanes = np.zeros(len(texts)), Lanes(texts, width)
+    h, inputs = np.zeros((width, HIDDEN), np.float32), _inputs(p)
+    states, start = [], 0
+    for t in range(len(lanes.active)):
+        h = lanes.read(p, inputs, h, t)[0]
+        states.append(h)
+        if len(states) * width >= FLUSH or t == len(lanes.active) - 1:
+            found, _ = _outputs(p, np.concatenate(states), lanes.joined(lanes.tokens, start, t + 1).astype(np.int64))
+            total += np.bincount(lanes.joined(lanes.text, start, t + 1), found, minlength=len(texts))
+            states, start = [], t + 1
+    return total
+
+
+def train(p: Weights, batches: Iterable[list[np.ndarray]], width: int = 256, rate: float = RATE) -> Weights:
     """One pass of truncated backpropagation over all batches of texts, with Adam steps.
 
-    Only one batch is held at a time.
+    Only one batch is held at a time.  Where few lanes are left, several windows
+    make up a step, so that no step follows only a few words.  A batch with little
+    text is dealt into fewer lanes, for about ``STEPS`` steps.
     """
     p = {k: v.copy() for k, v in p.items()}
-    first, second, steps = {k: np.zeros_like(v) for k, v in p.items()}, {k: np.zeros_like(v) for k, v in p.items()}, 0
-    rng = np.random.default_rng(2)
+    zeros = lambda: {k: np.zeros_like(v) for k, v in p.items()}
+    first, second, held = zeros(), zeros(), zeros()
+    steps = n = 0
+
+    def step() -> None:
+        for k, total in held.items():
+            mean = np.clip(total / n, -1, 1)
+            first[k] += 0.1 * (mean - first[k])
+            second[k] += 0.01 * (mean * mean - second[k])
+            p[k] -= rate * (first[k] / (1 - 0.9**steps)) / (np.sqrt(second[k] / (1 - 0.99**steps)) + 1e-6)
+
     for texts in batches:
-        texts = sorted((t for t in texts if len(t)), key=len)
-        groups = [texts[i : i + rows] for i in range(0, len(texts), rows)]
-        for g in rng.permutation(len(groups)):
-            for grads, n in _gradients(p, groups[g]):
+        lanes = Lanes(texts, min(width, max(4, sum(map(len, texts)) // (WINDOW * STEPS))))
+        for grads, more in _gradients(p, lanes):
+            n += more
+            for k, total in grads.items():
+                held[k] += total
+            if 2 * n >= lanes.tokens.shape[1] * WINDOW:
                 steps += 1
-                for k, total in grads.items():
-                    mean = np.clip(total / n, -1, 1)
-                    first[k] += 0.1 * (mean - first[k])
-                    second[k] += 0.01 * (mean * mean - second[k])
-                    p[k] -= rate * (first[k] / (1 - 0.9**steps)) / (np.sqrt(second[k] / (1 - 0.99**steps)) + 1e-6)
+                step()
+                held, n = zeros(), 0
+    if n:
+        steps += 1
+        step()
     return p
 
 
-def _gradients(p: Weights, texts: list[np.ndarray]) -> Iterator[tuple[Weights, int]]:
+def _gradients(p: Weights, lanes: Lanes) -> Iterator[tuple[Weights, int]]:
     """Each window's summed gradients and number of tokens; ``p`` may change between windows."""
-    _, lengths, starts = _rows(texts)
-    tokens = np.concatenate(texts).astype(np.int64)
-    h, before = np.zeros((len(lengths), HIDDEN), np.float32), np.full(len(lengths), VOCABULARY)
-    for at in range(0, int(lengths[0]), WINDOW):
-        grads = {k: np.zeros_like(v) for k, v in p.items()}
-        inputs = _inputs(p)
-        trail, read, states, targets = [], [], [], []
-        for t in range(at, min(at + WINDOW, int(lengths[0]))):
-            n = int(np.searchsorted(-lengths, -t, side="left"))
-            read.append(before[:n])
-            h, *kept = _step(p, inputs[read[-1]], h[:n])
+    h = np.zeros((lanes.tokens.shape[1], HIDDEN), np.float32)
+    for start in range(0, len(lanes.active), WINDOW):
+        end = min(start + WINDOW, len(lanes.active))
+        inputs, trail, states = _inputs(p), [], []
+        for t in range(start, end):
+            h, *kept = lanes.read(p, inputs, h, t)
             trail.append(kept)
-            before = tokens[starts[:n] + t]
             states.append(h)
-            targets.append(before)
-        _, back = _outputs(p, np.concatenate(states), np.concatenate(targets), grads)
-        dx, dh = np.empty((len(back), 3 * HIDDEN), np.float32), np.empty((len(back), 3 * HIDDEN), np.float32)
-        later = np.zeros((0, HIDDEN), np.float32)
-        end = len(back)
-        for old, z, r, new, gn in reversed(trail):
-            part = slice(end - len(old), end)
-            end -= len(old)
+        grads = {k: np.zeros_like(v) for k, v in p.items()}
+        _, back = _outputs(p, np.concatenate(states), lanes.joined(lanes.tokens, start, end).astype(np.int64), grads)
+        old, z, r, new, gn = (np.concatenate(x) for x in zip(*trail, strict=True))
+        seen = lanes.joined(lanes.before, start, end)
+        # What a state's gradient is multiplied by on its way to the gates.
+        to_new = (1 - z) * (1 - new * new)
+        gates = np.stack([(old - new) * z * (1 - z), to_new * gn * r * (1 - r), to_new * r], axis=1)
+        carried, later, at = (seen != VOCABULARY)[:, None], np.zeros((0, HIDDEN), np.float32), len(back)
+        for kept in reversed(trail):
+            part = slice(at - len(kept[0]), at)
+            at = part.start
             d = back[part]
             d[: len(later)] += later
-            dn = d * (1 - z) * (1 - new * new)
-            dx[part, :HIDDEN] = dh[part, :HIDDEN] = d * (old - new) * z * (1 - z)
-            dx[part, HIDDEN : 2 * HIDDEN] = dh[part, HIDDEN : 2 * HIDDEN] = dn * gn * r * (1 - r)
-            dx[part, 2 * HIDDEN :] = dn
-            dh[part, 2 * HIDDEN :] = dn * r
-            later = d * z + dh[part] @ p["u"].T
-        grads["u"] += np.concatenate([old for old, *_ in trail]).T @ dh
-        seen = np.concatenate(read)
+            gates[part] *= d[:, None]
+            later = (d * z[part] + gates[part].reshape(len(d), -1) @ p["u"].T) * carried[part]
+        dh = gates.reshape(len(back), -1)
+        grads["u"] += old.T @ dh
+        dh[:, 2 * HIDDEN :] = back * to_new
         order = np.argsort(seen, kind="stable")
         own, begins = np.unique(seen[order], return_index=True)
-        by_token = np.add.reduceat(dx[order], begins, axis=0)
+        by_token = np.add.reduceat(dh[order], begins, axis=0)
         grads["w"] += p["embed"][own].T @ by_token
         grads["b"] += by_token.sum(0)
         grads["embed"][own] += by_token @ p["w"].T
