@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from satscope.llm import recurrent
-from satscope.llm.text import split_words
+from satscope.llm.text import GAP
 from satscope.session import saved
 
 TASK_WORDS = 1_000_000
@@ -44,7 +44,10 @@ END, OTHER = 0, 1
 
 
 def _word_hashes(text: Column) -> Column:
-    return F.transform(split_words(F.translate(text, UPPER, LOWER)), lambda w: F.xxhash64(w))
+    # Without white space at its ends, only an empty text has an empty word.
+    trimmed = F.btrim(F.translate(text, UPPER, LOWER), F.lit(" \t\n\x0b\f\r"))
+    none = F.array().cast("array<bigint>")
+    return F.when(trimmed != "", F.transform(F.split(trimmed, GAP), lambda w: F.xxhash64(w))).otherwise(none)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -170,8 +173,10 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found)], [*batch.schema.names[1:], "found"])
 
     kept = ["row", "doc_id", "held_out", "known", "logs", "fixed", "n_tokens"]
-    scored = numbered.withColumn("n_tokens", F.size("tokens").cast("long") + 1).select("tokens", *kept).mapInArrow(
-        score, f"row long, doc_id {kind}, held_out boolean, known long, logs double, fixed double, n_tokens long, found double")
+    # Saved before it is joined, so that no text is scored twice if Spark changes the join while it runs.
+    scored = saved(numbered.withColumn("n_tokens", F.size("tokens").cast("long") + 1).select("tokens", *kept).mapInArrow(
+        score, f"row long, doc_id {kind}, held_out boolean, known long, logs double, fixed double, n_tokens long, found double"
+    ), "network-scores")
     rare = (
         numbered.select("row", F.explode("rare").alias("word")).join(counts.where(F.col("c") < 2**least), "word")
         .groupBy(F.col("row").alias("of")).agg(F.count(F.lit(1)).alias("rare_known"), F.sum(F.log10(F.col("c") + 1)).alias("rare_logs"))

@@ -55,41 +55,42 @@ def _step(p: Weights, gx: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
     return n + z * (h - n), h, z, r, n, gh[:, 2 * HIDDEN :]
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _log_chance(x: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each row at its place ``of``; ``x`` becomes the softmax itself, less 1 at that place."""
+    every = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    found = x[every, of]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    x /= total[:, None]
+    x[every, of] -= 1
+    return found - np.log(total)
 
 
 def _outputs(p: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of each target, and with ``grads`` the gradient by state; adds those of the outputs."""
     kind, place = targets // PER_CLASS, targets % PER_CLASS
-    of_class = _log_softmax(states @ p["c"] + p["c0"])
-    every = np.arange(len(targets))
-    found = of_class[every, kind]
-    back = np.zeros_like(states) if grads is not None else states
+    of_class = states @ p["c"] + p["c0"]
+    found, back = _log_chance(of_class, kind), states
     if grads is not None:
-        d = np.exp(of_class)
-        d[every, kind] -= 1
-        grads["c"] += states.T @ d
-        grads["c0"] += d.sum(0)
-        back = d @ p["c"].T
-    order = np.argsort(kind, kind="stable")
+        grads["c"] += states.T @ of_class
+        grads["c0"] += of_class.sum(0)
+        back = of_class @ p["c"].T
+    order = np.argsort(kind.astype(np.int8), kind="stable")
     bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
     slices = [(k, slice(bounds[k], bounds[k + 1])) for k in np.flatnonzero(np.diff(bounds))]
     own, place = states[order], place[order]
     inside = np.empty((len(targets), PER_CLASS), np.float32)
     for k, part in slices:
-        inside[part] = own[part] @ p["i"][k] + p["i0"][k]
-    inside = _log_softmax(inside)
-    found[order] += inside[every, place]
+        np.matmul(own[part], p["i"][k], out=inside[part])
+        inside[part] += p["i0"][k]
+    found[order] += _log_chance(inside, place)
     if grads is not None:
-        d = np.exp(inside)
-        d[every, place] -= 1
         inner = np.empty_like(own)
         for k, part in slices:
-            grads["i"][k] += own[part].T @ d[part]
-            grads["i0"][k] += d[part].sum(0)
-            inner[part] = d[part] @ p["i"][k].T
+            grads["i"][k] += own[part].T @ inside[part]
+            grads["i0"][k] += inside[part].sum(0)
+            np.matmul(inside[part], p["i"][k].T, out=inner[part])
         back[order] += inner
     return found, back
 
