@@ -1,8 +1,9 @@
 """Removing a site's boilerplate lines.
 
 A line is boilerplate on a site when the share of the site's pages that have
-it exceeds ``max_ratio``, and at least ``min_pages`` pages have it.  Pages with
-the same text count once, so copies don't make their own content boilerplate.
+it exceeds ``max_ratio``, and at least ``min_pages`` pages have it.  On a site
+with fewer pages than that, but two at least, all of them must have it.  Pages
+with the same text count once, so copies don't make their own content boilerplate.
 
 A site can have no more than (lines per page / max_ratio) such lines, so each
 site's are kept as one short list that its pages are joined to.  Lines are
@@ -54,8 +55,9 @@ def boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int =
     ).distinct(), "page-lines")
     totals = keyed.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     counts = keyed.select("site", F.explode("keys").alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
-    often = counts.where(F.col("n") >= min_pages).join(totals.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))
-    return often.where(F.col("n") > max_ratio * F.col("pages")).groupBy("site").agg(F.collect_set("line").alias("lines"))
+    often = counts.where("n > 1").join(totals.withColumnRenamed("site", "of"), F.col("site").eqNullSafe(F.col("of")))
+    enough = F.col("n") >= F.least(F.lit(min_pages), F.col("pages"))
+    return often.where(enough & (F.col("n") > max_ratio * F.col("pages"))).groupBy("site").agg(F.collect_set("line").alias("lines"))
 
 
 def remove_boilerplate(

@@ -93,6 +93,14 @@ def test_lines_that_a_site_repeats_go(spark):
     assert got == {i: f"own {i}" for i in range(10)} | {10: "menu", 11: None}
 
 
+def test_small_sites_lose_lines_that_all_their_pages_have(spark):
+    rows = [(i, "three", f"menu\n{'some' if i else 'none'}\nown {i}") for i in range(3)] + [(3, "one", "menu"), (4, "two", "menu\nx"), (5, "two", "menu")]
+    pages = spark.createDataFrame(rows, "id long, site string, text string")
+    got = {r["id"]: r["text"] for r in line_dedup.remove_boilerplate(pages, "site").collect()}
+    assert got == {0: "none\nown 0", 1: "some\nown 1", 2: "some\nown 2", 3: "menu", 4: "x", 5: ""}
+    assert line_dedup.remove_boilerplate(pages.where("id < 0"), "site").collect() == []
+
+
 def test_pipeline_removes_lines_of_a_fortieth_of_a_source(spark):
     rows = [(i, "s", f"own {i}\nmenu" if i < 5 else f"own {i}", 0) for i in range(200)]
     pages = spark.createDataFrame(rows, "doc_id long, source string, text string, n_chars long")
