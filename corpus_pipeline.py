@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from satscope.llm.decontamination import remove_contaminated
 from satscope.llm.line_dedup import remove_boilerplate
 from satscope.llm.mixing import mix_sources
-from satscope.llm.quality import keep_good_documents
+from satscope.llm.quality import keep_good_documents, learn_abusive_words
 from satscope.llm.simhash import keep_one_per_group
 from satscope.session import new_work_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules judge good."""
-    return keep_good_documents(docs)
+    words = learn_abusive_words(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return keep_good_documents(docs, words)
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
