@@ -1,16 +1,17 @@
 """Running totals maintained by Structured Streaming as records arrive.
 
-Session records and daily cell reports are read as a file stream.  A
-streaming aggregation keeps the running totals in Spark's checkpointed state
-store (``outputMode('update')``), and every micro-batch writes the keys it
-changed, with their new totals, as a committed version of a batch table
-named by the batch id.  A replayed batch after a restart writes a new
-version of the same batch, so each record counts exactly once.  The current
-table is the latest total of every key: a ``max_by`` over batch ids, which
-is a hash aggregate with map-side combining.
+Session records and daily cell reports are read as a file stream.  Every
+micro-batch sums its own records per key and writes the sums as a committed
+table named by the batch id.  A replayed batch after a restart writes a new
+version of the same table, so each record counts exactly once.  The running
+totals are the sums of all batches; they are written as a table of their own
+whenever the stream has consumed its input.  No state has to be loaded, so a
+batch costs no more after years of records than on the first day.
 
 Start times and report dates carry no year, so no record is ever too late
-and no watermark drops anything; the state grows with the number of keys.
+and no watermark drops anything.  Records without a readable date are kept
+apart until the totals are written, so they always take the fill that is
+current then.
 """
 
 from __future__ import annotations
@@ -25,9 +26,12 @@ from satscope.operators.cleaning import DateFill
 from satscope.operators.kpi import daily_kpi_scores
 from satscope.operators.rollups import SESSION_KEYS, session_days
 from satscope.session import shared_root
-from satscope.sources.checkpoint import _fs, latest_version, qualified_path, save_table
+from satscope.sources.checkpoint import _fs, latest_version, load_table, qualified_path, save_table
 from satscope.sources.schemas import CELL, KPI_SCORE_COLUMNS, SCHEMAS
 
+#: A micro-batch reads files of up to so many bytes, and at least one file.
+BATCH_BYTES = 4 << 30
+
 
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     """A folder for one stream over one source, stable across restarts."""
@@ -35,32 +39,31 @@ def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     return f"{shared_root(spark)}/satscope/streams/{name}/{digest}"
 
 
-def _batch_writer(out_dir: str) -> Callable[[DataFrame, int], None]:
+def _sums(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
+def _batch_writer(keys: Sequence[str], values: Sequence[str], out_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        save_table(batch.withColumn("_batch", F.lit(batch_id).cast("long")), f"{out_dir}/batch-{batch_id:012d}")
+        save_table(_sums(batch, keys, values), f"{out_dir}/batch-{batch_id:012d}")
 
     return write
 
 
-def run_update_stream(
-    source: DataFrame, keys: Sequence[str], values: Sequence[str], out_dir: str, checkpoint: str
-) -> None:
-    """Sum ``values`` per ``keys`` over the stream until all available input is consumed."""
-    totals = source.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+def run_sum_stream(source: DataFrame, keys: Sequence[str], values: Sequence[str], work_dir: str) -> None:
+    """Sum ``values`` per ``keys`` batch by batch until all available input is consumed."""
     query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_batch_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
+        source.writeStream.foreachBatch(_batch_writer(keys, values, f"{work_dir}/batches"))
+        .option("checkpointLocation", f"{work_dir}/progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def current_totals(
-    spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str], empty_schema: str
-) -> DataFrame:
-    """The latest total of every key over all committed batch tables."""
+def batch_sums(spark: SparkSession, work_dir: str, empty: DataFrame) -> DataFrame:
+    """The sums of all committed batches, one row per batch and key; ``empty`` if there are none."""
+    out_dir = f"{work_dir}/batches"
     fs, hpath = _fs(spark, out_dir)
     batches = sorted(st.getPath().getName() for st in fs.listStatus(hpath)) if fs.exists(hpath) else []
     paths = []
@@ -68,21 +71,25 @@ def current_totals(
         marker = latest_version(spark, f"{out_dir}/{name}") if name.startswith("batch-") else None
         if marker is not None:
             paths.append(f"{out_dir}/{name}/{marker['version']}")
-    if not paths:
-        return spark.createDataFrame([], empty_schema)
-    changes = spark.read.parquet(*paths)
-    return changes.groupBy(*keys).agg(*[F.max_by(v, "_batch").alias(v) for v in values])
+    return spark.read.schema(empty.schema).parquet(*paths) if paths else empty
+
 
+def current_totals(sums: DataFrame, keys: Sequence[str], values: Sequence[str], fill: DateFill) -> DataFrame:
+    """The total of every key over all batches, undated records counted under the fill's date."""
+    parts = dict(zip((f"{fill.column}_month", f"{fill.column}_day"), fill.parts(sums.sparkSession), strict=True))
+    dated = sums.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast("int")) for c, v in parts.items() if c in keys})
+    return _sums(dated, keys, values)
 
-def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """The table's files as a stream, oldest first, ``files_per_batch`` at a time.
+
+def file_stream(spark: SparkSession, path: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The table's files as a stream, oldest first, up to ``batch_bytes`` at a time.
 
     ``path`` is the table's folder, or a single file, which is then streamed
     from its folder with a file-name filter.
     """
     reader = (
         spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .option("latestFirst", "false")
     )
     fs, hpath = _fs(spark, path)
@@ -91,22 +98,26 @@ def file_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.parquet(path)
 
 
+def _maintained(
+    records: DataFrame, keys: Sequence[str], values: Sequence[str], fill: DateFill, work_dir: str, where: str = "true"
+) -> DataFrame:
+    spark = records.sparkSession
+    run_sum_stream(records, keys, values, work_dir)
+    empty = spark.createDataFrame([], records.select(*keys, *values).schema)
+    totals = current_totals(batch_sums(spark, work_dir, empty), keys, values, fill)
+    save_table(totals.where(where), f"{work_dir}/current")
+    return load_table(spark, f"{work_dir}/current")
+
+
 def session_daily_stream(
     spark: SparkSession, path: str, table: str, measure: str, time_fill: DateFill, work_dir: str
 ) -> DataFrame:
     """Daily totals of ``measure`` per subscriber, cell, month and day, kept when above 0."""
-    days = session_days(file_stream(spark, path, table), measure, time_fill)
-    run_update_stream(days, SESSION_KEYS, [measure], f"{work_dir}/totals", f"{work_dir}/checkpoint")
-    schema = f"SK_ID bigint, CELL_LAC_ID bigint, START_TIME_month int, START_TIME_day int, {measure} double"
-    totals = current_totals(spark, f"{work_dir}/totals", SESSION_KEYS, [measure], schema)
-    return totals.where(F.col(measure) > 0)
+    days = session_days(file_stream(spark, path, table), measure, time_fill.unfilled())
+    return _maintained(days, SESSION_KEYS, [measure], time_fill, work_dir, f"{measure} > 0")
 
 
 def kpi_monthly_stream(spark: SparkSession, path: str, date_fill: DateFill, work_dir: str) -> DataFrame:
     """The monthly cell KPI table maintained from a stream of daily reports."""
-    daily = daily_kpi_scores(file_stream(spark, path, "bs_avg_kpi"), date_fill).drop("T_DATE_day")
-    keys = [CELL, "T_DATE_month"]
-    run_update_stream(daily, keys, KPI_SCORE_COLUMNS, f"{work_dir}/totals", f"{work_dir}/checkpoint")
-    schema = "CELL_LAC_ID bigint, T_DATE_month int, " + ", ".join(f"{c} double" for c in KPI_SCORE_COLUMNS)
-    return current_totals(spark, f"{work_dir}/totals", keys, KPI_SCORE_COLUMNS, schema)
-
+    daily = daily_kpi_scores(file_stream(spark, path, "bs_avg_kpi"), date_fill.unfilled()).drop("T_DATE_day")
+    return _maintained(daily, [CELL, "T_DATE_month"], KPI_SCORE_COLUMNS, date_fill, work_dir)

@@ -31,3 +31,28 @@ def test_stream_rerun_counts_each_record_once(spark, small_dir):
     first = _rows(stream_jobs.cell_kpi_monthly_stream(spark, small_dir))
     second = _rows(stream_jobs.cell_kpi_monthly_stream(spark, small_dir))
     assert first == second
+
+
+def _sessions(spark, folder, rows):
+    schema = "SK_ID bigint, CELL_LAC_ID bigint, START_TIME string, DATA_VOL_MB string"
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/subs_bs_data_session.parquet")
+
+
+def _totals(spark, folder):
+    return sorted(tuple(r) for r in stream_jobs.data_daily_totals_stream(spark, folder).collect())
+
+
+def test_files_that_wait_are_read_in_one_batch(spark, tmp_path):
+    for day in (1, 2, 3):
+        _sessions(spark, tmp_path, [(1, 7, f"0{day}.10 10:00:00", "1,5"), (1, 7, "01.10 10:00:00", "1")])
+    assert _totals(spark, str(tmp_path)) == [(1, 7, 10, 1, 4.5), (1, 7, 10, 2, 1.5), (1, 7, 10, 3, 1.5)]
+    path = stream_jobs.table_path(str(tmp_path), "subs_bs_data_session")
+    batches = spark.read.text(f"{stream_jobs.stream_dir(spark, 'data_daily', path)}/batches/*/_commits")
+    assert batches.count() == 1
+
+
+def test_undated_records_follow_the_current_fill(spark, tmp_path):
+    _sessions(spark, tmp_path, [(1, 7, "01.10 10:00:00", "1"), (1, 7, None, "2")])
+    assert _totals(spark, str(tmp_path)) == [(1, 7, 10, 1, 3.0)]
+    _sessions(spark, tmp_path, [(1, 7, "02.10 10:00:00", "4")] * 2)
+    assert _totals(spark, str(tmp_path)) == [(1, 7, 10, 1, 1.0), (1, 7, 10, 2, 10.0)]
