@@ -83,6 +83,12 @@ def test_most_frequent_value_smallest_on_ties(spark):
     assert most_frequent_value(df, "v") == 1
 
 
+def test_most_frequent_value_behind_many_others_that_do_not_match(spark):
+    df = spark.range(3000).selectExpr("explode(array(id, id)) AS v").union(spark.range(5000, 5002))
+    assert most_frequent_value(df, "v", F.col("v") >= 5000) == 5000
+    assert most_frequent_value(df, "v", F.col("v") < 0) is None
+
+
 def test_label_encoding_sorted_text_positions(spark, tmp_path):
     # Text order is "10.0" < "2.0" < "3.0"; the null takes the median of 10, 2, 3, 3, which is 3.
     df = spark.createDataFrame([(1, 10), (2, 2), (3, 3), (4, None), (5, 3)], "id int, c int")
