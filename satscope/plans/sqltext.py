@@ -2,24 +2,18 @@
 
 The reference SQL of a job (a module-level constant beside the job) is built
 from these pieces, so that the measure and date rules are written once for
-the SQL side too.  The patterns are the ones in
-:mod:`satscope.functions.parsing`.
+the SQL side too.  The pattern of measures is the one in
+:mod:`satscope.functions.parsing`; dates are checked field by field.
 """
 
 from __future__ import annotations
 
-from satscope.functions.parsing import (
-    DAY_MONTH_PATTERN,
-    DAY_MONTH_TIME_PATTERN,
-    DAY_MONTH_YEAR_PATTERN,
-    LEAP_YEAR_MONTH_DAYS,
-    MEASURE_PATTERN,
-)
+from satscope.functions.parsing import LEAP_YEAR_MONTH_DAYS, MEASURE_PATTERN
 
 _PATTERNS = {
-    "day_month": DAY_MONTH_PATTERN,
-    "day_month_year": DAY_MONTH_YEAR_PATTERN,
-    "day_month_time": DAY_MONTH_TIME_PATTERN,
+    "day_month": r"^\s*([0-9]{1,2})[.]([0-9]{1,2})\s*$",
+    "day_month_year": r"^\s*([0-9]{1,2})[.]([0-9]{1,2})[.]([0-9]{2})\s*$",
+    "day_month_time": r"^\s*([0-9]{1,2})[.]([0-9]{1,2})\s+([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\s*$",
 }
 
 
