@@ -55,42 +55,48 @@ def _step(p: Weights, gx: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
     return n + z * (h - n), h, z, r, n, gh[:, 2 * HIDDEN :]
 
 
-def _log_chance(x: np.ndarray, of: np.ndarray) -> np.ndarray:
-    """Log of the softmax of each row at its place ``of``; ``x`` becomes the softmax itself, less 1 at that place."""
-    every = np.arange(len(x))
-    x -= x.max(axis=1, keepdims=True)
-    found = x[every, of]
+def _log_chance(x: np.ndarray, of: np.ndarray, gradient: bool) -> np.ndarray:
+    """Log of the softmax of each column at its place ``of``; with ``gradient``, ``x`` becomes the softmax itself, less 1 at that place."""
+    at = of * x.shape[1] + np.arange(x.shape[1])
+    x -= x.max(axis=0)
+    found = x.ravel()[at]
     np.exp(x, out=x)
-    total = x.sum(axis=1)
-    x /= total[:, None]
-    x[every, of] -= 1
+    total = x.sum(axis=0)
+    if gradient:
+        x /= total
+        x.ravel()[at] -= 1
     return found - np.log(total)
 
 
 def _outputs(p: Weights, states: np.ndarray, targets: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each target, and with ``grads`` the gradient by state; adds those of the outputs."""
+    """Log probability of each target, and with ``grads`` the gradient by state; adds those of the outputs.
+
+    Outputs have a column for each state: NumPy is far faster at adding up whole
+    rows than the few values of each state.
+    """
     kind, place = targets // PER_CLASS, targets % PER_CLASS
-    of_class = states @ p["c"] + p["c0"]
-    found, back = _log_chance(of_class, kind), states
+    of_class = p["c"].T @ states.T
+    of_class += p["c0"][:, None]
+    found, back = _log_chance(of_class, kind, grads is not None), states
     if grads is not None:
-        grads["c"] += states.T @ of_class
-        grads["c0"] += of_class.sum(0)
-        back = of_class @ p["c"].T
+        grads["c"] += (of_class @ states).T
+        grads["c0"] += of_class.sum(1)
+        back = of_class.T @ p["c"].T
     order = np.argsort(kind.astype(np.int8), kind="stable")
     bounds = np.searchsorted(kind[order], np.arange(CLASSES + 1))
     slices = [(k, slice(bounds[k], bounds[k + 1])) for k in np.flatnonzero(np.diff(bounds))]
     own, place = states[order], place[order]
-    inside = np.empty((len(targets), PER_CLASS), np.float32)
+    inside = np.empty((PER_CLASS, len(targets)), np.float32)
     for k, part in slices:
-        np.matmul(own[part], p["i"][k], out=inside[part])
-        inside[part] += p["i0"][k]
-    found[order] += _log_chance(inside, place)
+        inside[:, part] = p["i"][k].T @ own[part].T
+        inside[:, part] += p["i0"][k][:, None]
+    found[order] += _log_chance(inside, place, grads is not None)
     if grads is not None:
         inner = np.empty_like(own)
         for k, part in slices:
-            grads["i"][k] += own[part].T @ inside[part]
-            grads["i0"][k] += inside[part].sum(0)
-            np.matmul(inside[part], p["i"][k].T, out=inner[part])
+            grads["i"][k] += (inside[:, part] @ own[part]).T
+            grads["i0"][k] += inside[:, part].sum(1)
+            np.matmul(inside[:, part].T, p["i"][k].T, out=inner[part])
         back[order] += inner
     return found, back
 
