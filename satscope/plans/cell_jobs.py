@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from satscope.functions.parsing import parse_measure, with_month_day
+from satscope.functions.parsing import with_measures, with_month_day
 from satscope.operators.cleaning import date_parts
 from satscope.operators.kpi import (
     availability_score_columns,
@@ -39,10 +39,7 @@ def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily KPIs typed: date parts and the 33 used measures as doubles; nothing filled."""
     df = with_month_day(_kpi(spark, data_dir), "T_DATE", "day_month")
-    return df.select(
-        CELL, "T_DATE_month", "T_DATE_day",
-        *[parse_measure(c).alias(c) for c in KPI_MEASURES],
-    )
+    return with_measures(df.select(CELL, "T_DATE_month", "T_DATE_day", *KPI_MEASURES), KPI_MEASURES)
 
 
 def kpi_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from satscope.functions.parsing import date_month_day, measure_or_zero, parse_measure
+from satscope.functions.parsing import date_month_day, measure_or_zero, parse_measure, with_measures
+from satscope.operators.kpi import parsed_measures
+from satscope.sources.schemas import SCHEMAS
 
 MEASURES = [
     (",5", 0.5),
@@ -35,6 +39,24 @@ def test_measure_or_zero_fills_junk(spark):
     assert got == [0.0, 0.0, 2.25]
 
 
+def test_with_measures_reads_each_column_like_parse_measure(spark):
+    df = spark.createDataFrame([(i, t, 2.5) for i, (t, _) in enumerate(MEASURES)], "i int, t string, n double")
+    got = {r["i"]: r for r in with_measures(df, ["t", "n"]).collect()}
+    assert [got[i]["t"] for i in range(len(MEASURES))] == [pytest.approx(want) for _, want in MEASURES]
+    assert {r["n"] for r in got.values()} == {2.5}
+    filled = with_measures(df, ["t"], fill=0.0)
+    assert filled.columns == df.columns and filled.where("t is null").count() == 0
+
+
+def test_daily_measures_are_parsed_by_compiled_code(spark, tmp_path, capsys):
+    """The JVM never compiles a method of over 8,000 bytes."""
+    path = str(tmp_path / "kpi")
+    spark.createDataFrame([], SCHEMAS["bs_avg_kpi"]).write.parquet(path)
+    parsed_measures(spark.read.schema(SCHEMAS["bs_avg_kpi"]).parquet(path)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:([0-9]+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 DATES = [
     ("01.10", "day_month", (10, 1)),
     ("1.2", "day_month", (2, 1)),
@@ -46,6 +68,9 @@ DATES = [
     ("05.11.20", "day_month_year", (11, 5)),
     ("05.11 23:59:59", "day_month_time", (11, 5)),
     ("05.11 24:00:00", "day_month_time", (None, None)),
+    ("\t1.2\t3:4:5 ", "day_month_time", (2, 1)),
+    (" 1.2.20\n", "day_month_year", (2, 1)),
+    (" 31.1 ", "day_month", (1, 31)),
 ]
 
 
